@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legstats.operators.cleaning import clean_legs
 from legstats.operators.cleaning import stage_counts as _stage_counts
-from legstats.plans import traffic
+from legstats.plans import network, traffic, trends
 from legstats.sources.tables import read_legs
 
 
@@ -106,3 +106,99 @@ def year_range_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_endpoint_rows(spark: SparkSession, root: str) -> DataFrame:
     return traffic.airport_endpoint_rows(cleaned_legs(spark, root))
+
+
+def top_routes_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return network.top_routes_by_year(cleaned_legs(spark, root))
+
+
+def city_pair_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return network.city_pair_ranking(cleaned_legs(spark, root))
+
+
+def route_direction_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return network.route_direction_imbalance(cleaned_legs(spark, root))
+
+
+def airport_traffic_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_traffic_by_year(cleaned_legs(spark, root))
+
+
+def airport_departures_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_departures_arrivals(cleaned_legs(spark, root))
+
+
+def top_cargo_routes(spark: SparkSession, root: str) -> DataFrame:
+    return network.top_cargo_routes(cleaned_legs(spark, root))
+
+
+def cargo_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    return network.cargo_by_airport(cleaned_legs(spark, root))
+
+
+def carrier_network_breadth(spark: SparkSession, root: str) -> DataFrame:
+    return network.carrier_network_breadth(cleaned_legs(spark, root))
+
+
+def route_competition(spark: SparkSession, root: str) -> DataFrame:
+    return network.route_competition(cleaned_legs(spark, root))
+
+
+def route_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    return network.route_lifespan(cleaned_legs(spark, root))
+
+
+def routes_opened_closed_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return network.routes_opened_closed_by_year(cleaned_legs(spark, root))
+
+
+def top_routes_per_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return network.top_routes_per_carrier(cleaned_legs(spark, root))
+
+
+def carrier_ranking_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.carrier_ranking_by_year(cleaned_legs(spark, root))
+
+
+def market_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.market_share_by_year(cleaned_legs(spark, root))
+
+
+def carrier_concentration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.carrier_concentration_by_year(cleaned_legs(spark, root))
+
+
+def yearly_growth(spark: SparkSession, root: str) -> DataFrame:
+    return trends.yearly_growth(cleaned_legs(spark, root))
+
+
+def covid_recovery_index(spark: SparkSession, root: str) -> DataFrame:
+    return trends.covid_recovery_index(cleaned_legs(spark, root))
+
+
+def seasonality_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.seasonality_share_by_year(cleaned_legs(spark, root))
+
+
+def busiest_month_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.busiest_month_per_year(cleaned_legs(spark, root))
+
+
+def cumulative_passengers_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cumulative_passengers_by_carrier(cleaned_legs(spark, root))
+
+
+def nature_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.nature_by_year(cleaned_legs(spark, root))
+
+
+def carrier_nature_mix(spark: SparkSession, root: str) -> DataFrame:
+    return trends.carrier_nature_mix(cleaned_legs(spark, root))
+
+
+def carrier_month_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return trends.carrier_month_gaps(cleaned_legs(spark, root))
+
+
+def traffic_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return trends.traffic_anomaly_flags(cleaned_legs(spark, root))

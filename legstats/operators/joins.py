@@ -1,0 +1,29 @@
+"""Join helpers.
+
+Group keys in this library may be null (a null carrier or year is a group of
+its own), so joins between aggregates must treat null as equal to null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null-safe equality; the result has each key once,
+    taken from the left side (from the right for keys only it has, in a full
+    outer join)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(r, cond, how)
+    if how in ("full", "full_outer", "outer", "right", "right_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(left[k], r[f"_r_{k}"]) if how.startswith("full") or how == "outer" else r[f"_r_{k}"])
+    rest = [c for c in joined.columns if not c.startswith("_r_")]
+    return joined.select(*rest)
