@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legstats.operators.cleaning import clean_legs
+from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.operators.cleaning import stage_counts as _stage_counts
-from legstats.plans import network, traffic, trends
-from legstats.sources.tables import read_legs
+from legstats.plans import network, quality, reference, revisions, traffic, trends
+from legstats.sources.tables import read_aerodromes, read_carriers, read_legs, read_revisions
 
 
 def cleaned_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -202,3 +202,68 @@ def carrier_month_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return trends.traffic_anomaly_flags(cleaned_legs(spark, root))
+
+
+def leg_code_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.leg_code_profile(read_legs(spark, root))
+
+
+def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_profile(read_legs(spark, root))
+
+
+def file_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.file_delivery_summary(read_legs(spark, root))
+
+
+def normalized_legs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.normalized_legs(read_legs(spark, root))
+
+
+def dedupe_legs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedupe_legs(read_legs(spark, root))
+
+
+def keyed_sample(spark: SparkSession, root: str) -> DataFrame:
+    """2% of the records, chosen by a hash of seed 42 and the record id."""
+    return quality.keyed_legs_sample(read_legs(spark, root))
+
+
+def bernoulli_sample(spark: SparkSession, root: str) -> DataFrame:
+    """2% Bernoulli sample of the raw rows with seed 42, as taken before
+    cleaning."""
+    return sample_rows(read_legs(spark, root), 0.02, 42)
+
+
+def carrier_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    return reference.carrier_enrichment(cleaned_legs(spark, root), read_carriers(spark, root))
+
+
+def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    return reference.unknown_codes_report(
+        cleaned_legs(spark, root), read_carriers(spark, root), read_aerodromes(spark, root)
+    )
+
+
+def passengers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return reference.passengers_by_state(cleaned_legs(spark, root), read_aerodromes(spark, root))
+
+
+def international_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reference.international_by_country(cleaned_legs(spark, root), read_aerodromes(spark, root))
+
+
+def nature_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return reference.nature_consistency_check(cleaned_legs(spark, root), read_aerodromes(spark, root))
+
+
+def apply_leg_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.apply_leg_revisions(read_legs(spark, root), read_revisions(spark, root))
+
+
+def legs_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.legs_as_of(read_legs(spark, root), read_revisions(spark, root))
+
+
+def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.revision_impact_by_month(read_legs(spark, root), read_revisions(spark, root))

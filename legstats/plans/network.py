@@ -18,7 +18,9 @@ from legstats.operators.aggregate import rank_within, ranking_order, top_k, tota
 from legstats.operators.joins import join_on_keys
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
 
-_BOTH_ENDS = F.col(S.ORIGIN).isNotNull() & F.col(S.DESTINATION).isNotNull()
+
+def _both_ends() -> F.Column:
+    return F.col(S.ORIGIN).isNotNull() & F.col(S.DESTINATION).isNotNull()
 
 
 def top_routes_by_year(legs: DataFrame, k: int = 5) -> DataFrame:
@@ -47,7 +49,7 @@ SELECT * FROM r WHERE rank <= 5 ORDER BY year ASC NULLS FIRST, rank"""
 def city_pair_ranking(legs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest airport pairs regardless of direction (smaller code
     first, byte order); legs with a null end are left out."""
-    pairs = legs.where(_BOTH_ENDS).groupBy(
+    pairs = legs.where(_both_ends()).groupBy(
         F.least(S.ORIGIN, S.DESTINATION).alias("airport_a"),
         F.greatest(S.ORIGIN, S.DESTINATION).alias("airport_b"),
     ).agg(F.sum(S.PASSENGERS).alias("total_passengers"), F.count(F.lit(1)).alias("total_legs"))
@@ -67,7 +69,7 @@ def route_direction_imbalance(legs: DataFrame) -> DataFrame:
     forward = F.col(S.ORIGIN) < F.col(S.DESTINATION)
     p = F.col(S.PASSENGERS)
     return (
-        legs.where(_BOTH_ENDS & (F.col(S.ORIGIN) != F.col(S.DESTINATION)))
+        legs.where(_both_ends() & (F.col(S.ORIGIN) != F.col(S.DESTINATION)))
         .groupBy(
             F.least(S.ORIGIN, S.DESTINATION).alias("airport_a"),
             F.greatest(S.ORIGIN, S.DESTINATION).alias("airport_b"),
@@ -207,7 +209,7 @@ def carrier_network_breadth(legs: DataFrame) -> DataFrame:
     """
     routes = legs.groupBy(S.YEAR, S.CARRIER, S.ORIGIN, S.DESTINATION).agg(F.count(F.lit(1)).alias("_n"))
     per = routes.groupBy(S.YEAR, S.CARRIER).agg(
-        F.count_if(_BOTH_ENDS).alias("routes"), F.sum("_n").alias("legs")
+        F.count_if(_both_ends()).alias("routes"), F.sum("_n").alias("legs")
     )
     airports = (
         _endpoints(routes, S.YEAR, S.CARRIER)
@@ -240,7 +242,7 @@ def route_competition(legs: DataFrame) -> DataFrame:
     """Per directed route with both ends known: passengers, distinct carriers,
     the leading carrier (most passengers, ties to the smaller code) and its
     share of the route's passengers."""
-    per_carrier = legs.where(_BOTH_ENDS).groupBy(S.ORIGIN, S.DESTINATION, S.CARRIER).agg(
+    per_carrier = legs.where(_both_ends()).groupBy(S.ORIGIN, S.DESTINATION, S.CARRIER).agg(
         F.sum(S.PASSENGERS).alias("_p")
     )
     c = F.col(S.CARRIER)
@@ -279,7 +281,7 @@ def route_years(legs: DataFrame) -> DataFrame:
     """One row per (route, valid year) flown, with that year's passengers;
     legs with a null end or an invalid year are left out."""
     return (
-        legs.where(_BOTH_ENDS & valid_year(S.YEAR))
+        legs.where(_both_ends() & valid_year(S.YEAR))
         .groupBy(S.ORIGIN, S.DESTINATION, S.YEAR)
         .agg(F.sum(S.PASSENGERS).alias("_p"))
     )
@@ -341,7 +343,7 @@ def top_routes_per_carrier(legs: DataFrame, k: int = 3) -> DataFrame:
     """Each carrier's ``k`` busiest directed routes with both ends known; the
     null carrier is a group of its own."""
     totals = totals_by(
-        legs.where(_BOTH_ENDS),
+        legs.where(_both_ends()),
         [S.CARRIER, S.ORIGIN, S.DESTINATION],
         S.PASSENGERS,
         "total_passengers",

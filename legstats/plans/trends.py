@@ -16,7 +16,8 @@ from legstats.functions import percent, valid_month, valid_year
 from legstats.operators.aggregate import rank_within, ranking_order, totals_by
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
 
-_VALID_PERIOD = valid_year(S.YEAR) & valid_month(S.MONTH)
+def _valid_period() -> F.Column:
+    return valid_year(S.YEAR) & valid_month(S.MONTH)
 
 
 def _carrier_years(legs: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ FROM t LEFT JOIN t AS pr ON pr.year = t.year - 1 ORDER BY 1"""
 
 def _valid_months(legs: DataFrame) -> DataFrame:
     return totals_by(
-        legs.where(_VALID_PERIOD),
+        legs.where(_valid_period()),
         [S.YEAR, S.MONTH],
         S.PASSENGERS,
         "total_passengers",
@@ -254,7 +255,7 @@ def carrier_month_gaps(legs: DataFrame) -> DataFrame:
     """
     idx = F.col(S.YEAR) * 12 + F.col(S.MONTH) - 1
     active = (
-        legs.where(_VALID_PERIOD & F.col(S.CARRIER).isNotNull())
+        legs.where(_valid_period() & F.col(S.CARRIER).isNotNull())
         .select(F.col(S.CARRIER).alias("carrier"), idx.alias("_m"))
         .distinct()
     )
@@ -284,7 +285,7 @@ def traffic_anomaly_flags(legs: DataFrame, min_months: int = 12, threshold: floa
     deviation of its months, for carriers with at least ``min_months``
     months; ``is_anomaly`` when ``|z| > threshold``."""
     months = totals_by(
-        legs.where(_VALID_PERIOD & F.col(S.CARRIER).isNotNull()),
+        legs.where(_valid_period() & F.col(S.CARRIER).isNotNull()),
         [S.CARRIER, S.YEAR, S.MONTH],
         S.PASSENGERS,
         "total_passengers",
