@@ -11,12 +11,24 @@ back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from legstats import pipeline
+from legstats import schema as S
 
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.operators.cleaning import stage_counts as _stage_counts
-from legstats.plans import network, quality, reference, revisions, traffic, trends
-from legstats.sources.tables import read_aerodromes, read_carriers, read_legs, read_revisions
+from legstats.plans import airport_graph, approximate, network, quality, reference, revisions, traffic, trends
+from legstats.sources.tables import (
+    fresh_dir,
+    read_aerodromes,
+    read_carriers,
+    read_legs,
+    read_revisions,
+    shared_dir,
+    table_path,
+)
 
 
 def cleaned_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -267,3 +279,113 @@ def legs_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def revision_impact_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revision_impact_by_month(read_legs(spark, root), read_revisions(spark, root))
+
+
+def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return airport_graph.airport_pagerank(cleaned_legs(spark, root))
+
+
+def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return airport_graph.route_network_components(cleaned_legs(spark, root))
+
+
+def hub_hop_distance(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return airport_graph.hub_hop_distance(cleaned_legs(spark, root))
+
+
+def approx_distinct_routes_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_routes_by_year(cleaned_legs(spark, root))
+
+
+def approx_passenger_quantiles_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_passenger_quantiles_by_carrier(cleaned_legs(spark, root))
+
+
+def approx_top_routes(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_routes(cleaned_legs(spark, root))
+
+
+def approx_dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_dataset_summary(cleaned_legs(spark, root))
+
+
+def clean_legs_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw leg cleaned and stored as Parquet (at most 8 files) in a
+    fresh folder of the shared folder; returns the stored table."""
+    raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
+    return pipeline.clean_and_store(raw, fresh_dir(spark, "clean_legs_etl"), fraction=1.0).table
+
+
+def sampled_clean_etl(spark: SparkSession, root: str) -> DataFrame:
+    """2% Bernoulli sample (seed 42) of the raw legs, cleaned and stored."""
+    raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
+    return pipeline.clean_and_store(raw, fresh_dir(spark, "sampled_clean_etl"), fraction=0.02, seed=42).table
+
+
+def _bundle(results: dict[str, DataFrame]) -> DataFrame:
+    """Named results as one long table: ``(analysis, row_number, row)`` with
+    each row as JSON, in each result's own order."""
+    parts = []
+    for name, df in results.items():
+        indexed = df.select(F.to_json(F.struct(*df.columns)).alias("row"), F.monotonically_increasing_id().alias("_i"))
+        parts.append(
+            indexed.select(
+                F.lit(name).alias("analysis"),
+                F.row_number().over(Window.orderBy("_i")).alias("row_number"),
+                "row",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def eda_report(spark: SparkSession, root: str) -> DataFrame:
+    """The seven named traffic analyses, computed from the stored cleaned
+    legs, as one long table."""
+    raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
+    stored = pipeline.clean_and_store(raw, fresh_dir(spark, "eda_report"), fraction=1.0).table
+    return _bundle(traffic.report(stored))
+
+
+def load_or_build_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the stored cleaned legs on the first call, then reuses them;
+    returns the second call's table, read from the store alone."""
+    output = fresh_dir(spark, "load_or_build_legs")
+    source = table_path(root, S.LEGS_TABLE)
+    pipeline.load_or_build_legs(spark, source, output)
+    return pipeline.load_or_build_legs(spark, source, output)
+
+
+def notebook_report(spark: SparkSession, root: str) -> DataFrame:
+    """The chart-ready results over the reused or built stored legs, as one
+    long table."""
+    output = fresh_dir(spark, "notebook_report")
+    stored = pipeline.load_or_build_legs(spark, table_path(root, S.LEGS_TABLE), output)
+    return _bundle(traffic.notebook_report(stored))
+
+
+def partitioned_legs_write(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned legs stored partitioned by year and month, then the months of
+    the latest valid year reloaded (replacing only their partitions); returns
+    the whole store."""
+    legs = cleaned_legs(spark, root)
+    output = fresh_dir(spark, "partitioned_legs_write")
+    pipeline.store_partitioned(spark, legs, output)
+    return pipeline.store_partitioned(spark, legs.where(F.col(S.YEAR) == S.LAST_VALID_YEAR), output)
+
+
+def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows of every delivered file loaded file by file into a
+    stored table with a commit log; returns the committed table."""
+    return pipeline.load_incrementally(spark, read_legs(spark, root), fresh_dir(spark, "incremental_file_load"))
+
+
+def quarantine_invalid_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows and quarantined records stored apart; returns the
+    quarantined records with their reasons."""
+    return pipeline.quarantine(read_legs(spark, root), fresh_dir(spark, "quarantine_invalid_legs")).table
