@@ -19,7 +19,7 @@ from legstats import schema as S
 
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.operators.cleaning import stage_counts as _stage_counts
-from legstats.plans import airport_graph, approximate, network, quality, reference, revisions, traffic, trends
+from legstats.plans import airport_graph, approximate, models, network, quality, reference, revisions, traffic, trends
 from legstats.sources.tables import (
     fresh_dir,
     read_aerodromes,
@@ -389,3 +389,15 @@ def quarantine_invalid_legs(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows and quarantined records stored apart; returns the
     quarantined records with their reasons."""
     return pipeline.quarantine(read_legs(spark, root), fresh_dir(spark, "quarantine_invalid_legs")).table
+
+
+def monthly_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_traffic_forecast(cleaned_legs(spark, root))
+
+
+def nature_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.nature_classifier(cleaned_legs(spark, root), read_aerodromes(spark, root))
+
+
+def airport_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return models.airport_clustering(cleaned_legs(spark, root), read_aerodromes(spark, root))
