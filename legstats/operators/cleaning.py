@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
@@ -95,10 +95,13 @@ def dedupe_records(df: DataFrame, key: str = S.ID) -> DataFrame:
     """One row per record key.
 
     Re-delivered copies of a record are equal in every column, so any one of
-    them can stay.  This is one shuffle on the key; copies that meet in the
-    same input partition collapse before it.
+    them can stay.  The first row per key is kept with a ``row_number``
+    window; Spark plans its filter as a partial WindowGroupLimit, so copies
+    that meet in the same input partition collapse before the one shuffle on
+    the key, and no wide aggregate buffer is built.
     """
-    return df.dropDuplicates([key])
+    first = Window.partitionBy(key).orderBy(F.lit(1))
+    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def stage_counts(raw: DataFrame, code: str = S.LEG_CODE) -> DataFrame:
