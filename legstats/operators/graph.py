@@ -52,25 +52,17 @@ def pagerank(
             .groupBy(F.col(DST).alias(NODE))
             .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
         )
-        new = (
-            base.join(flow, NODE, "left")
+        teleport = F.lit((1.0 - damping) / n)
+        spread = F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.lit(float(n))
+        # Each iteration keeps the previous rank beside the new one, so the
+        # convergence check reads the checkpointed table alone.
+        ranks = _materialise(
+            ranks.join(flow, NODE, "left")
             .crossJoin(F.broadcast(dangling))
-            .select(
-                NODE,
-                "_has_out",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.lit(float(n)))
-                ).alias("rank"),
-            )
-        )
-        new = _materialise(new)
-        change = (
-            new.join(ranks.select(NODE, F.col("rank").alias("_old")), NODE)
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
+            .select(NODE, "_has_out", (teleport + F.lit(damping) * spread).alias("rank"), F.col("rank").alias("_old"))
         )
-        ranks = new
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ranks = ranks.drop("_old")
         if change is None or change < tolerance:
             break
     return ranks.select(NODE, "rank")
@@ -92,18 +84,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("b").alias(NODE))
             .agg(F.min("_l").alias("_offer"))
         )
-        new = _materialise(
+        labels = _materialise(
             labels.join(offered, NODE, "left").select(
-                NODE, F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component")
+                NODE,
+                F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
+                F.col("component").alias("_old"),
             )
         )
-        changed = (
-            new.join(labels.select(NODE, F.col("component").alias("_old")), NODE)
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
+        changed = labels.where(F.col("component") != F.col("_old")).limit(1).count()
+        labels = labels.drop("_old")
         if changed == 0:
             return labels
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from legstats import schema as S
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.plans import quality, traffic
+from legstats.plans.sql import CLEAN_LEGS_CTE
 from legstats.sources import incremental, store
 from legstats.sources.csv_tree import read_csv_tree
 
@@ -103,7 +104,7 @@ def store_partitioned(spark: SparkSession, legs: DataFrame, output: str) -> Data
 
 
 def load_incrementally(
-    spark: SparkSession, raw: DataFrame, output: str, files_per_batch: int = 32, max_batches: int | None = None
+    spark: SparkSession, raw: DataFrame, output: str, files_per_batch: int = 100, max_batches: int | None = None
 ) -> DataFrame:
     """Load the cleaned rows of each delivered file into ``output``,
     resuming after any stop; returns the committed table."""
@@ -126,3 +127,8 @@ def quarantine(raw: DataFrame, output: str) -> StoredResult:
     store.write_dataset(quality.quarantined_legs(raw), bad_path)
     counts = {name: int(observed.get[name]) for name in rules}
     return StoredResult(store.read_dataset(spark, bad_path), bad_path, counts)
+
+
+# The rows every cleaning store holds: regular and extra legs, missing
+# passengers and cargo as 0, all columns, repeated rows kept.
+CLEANED_LEGS_SQL = f"WITH {CLEAN_LEGS_CTE}\nSELECT * FROM clean"

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from legstats import schema as S
 from legstats.functions import valid_year
-from legstats.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
+from legstats.operators.sketches import HLL_LG_K, approx_distinct, approx_quantiles, approx_top_items
 
-# Relative standard error asked of the distinct-count estimates in the summary.
-SUMMARY_RSD = 0.01
 
 
 def approx_distinct_routes_by_year(legs: DataFrame) -> DataFrame:
@@ -41,12 +39,17 @@ def approx_top_routes(legs: DataFrame, k: int = 10, capacity: int = 2000) -> Dat
 
 
 def approx_dataset_summary(legs: DataFrame) -> DataFrame:
-    """The dataset summary with HyperLogLog estimates of the distinct counts."""
+    """The dataset summary with HyperLogLog estimates of the distinct counts
+    (one fixed-size sketch per column, merged across tasks)."""
+
+    def estimate(column: str) -> F.Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)), F.lit(0)).cast("long")
+
     return legs.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.approx_count_distinct(S.CARRIER, SUMMARY_RSD).alias("carriers"),
-        F.approx_count_distinct(S.ORIGIN, SUMMARY_RSD).alias("origins"),
-        F.approx_count_distinct(S.DESTINATION, SUMMARY_RSD).alias("destinations"),
+        estimate(S.CARRIER).alias("carriers"),
+        estimate(S.ORIGIN).alias("origins"),
+        estimate(S.DESTINATION).alias("destinations"),
         F.sum(S.PASSENGERS).alias("total_passengers"),
         F.sum(S.CARGO).alias("total_cargo_kg"),
         F.min(S.YEAR).alias("first_year"),

@@ -117,26 +117,28 @@ def nature_classifier(legs: DataFrame, aerodromes: DataFrame, smoothing: float =
     features = [S.CARRIER, S.ORIGIN, S.DESTINATION, "_o_country", "_d_country", "_scope"]
     # Missing codes are a category of their own.
     prepared = _with_route_scope(nature_labels(legs), aerodromes).fillna("(none)", subset=[S.CARRIER, S.ORIGIN, S.DESTINATION])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in features]
+    # One indexer fits all feature columns in a single pass.
+    indexer = StringIndexer(
+        inputCols=features, outputCols=[f"{c}_idx" for c in features], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in features], outputCols=[f"{c}_vec" for c in features], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in features], outputCol="_features")
-    label = StringIndexer(inputCol="label_nature", outputCol="_label", stringOrderType="alphabetAsc")
-    train = prepared.where(F.col("label_nature").isNotNull())
+    classes = [S.DOMESTIC, S.INTERNATIONAL]
+    train = prepared.where(F.col("label_nature").isNotNull()).withColumn(
+        "_label", F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label_nature")).cast("double") - 1
+    )
     model = Pipeline(
         stages=[
-            *indexers,
+            indexer,
             encoder,
             assembler,
-            label,
             NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing, modelType="multinomial"),
         ]
     ).fit(train)
-    classes = model.stages[-2].labels
     todo = dedupe_records(prepared.where(F.col("label_nature").isNull()).select(S.ID, *features))
-    # The label indexer needs its input column even where it is unknown.
-    scored = model.transform(todo.withColumn("label_nature", F.lit(classes[0])))
+    scored = model.transform(todo)
     probs = vector_to_array("probability")
     names = F.array(*[F.lit(c) for c in classes])
     best = F.array_position(probs, F.array_max(probs)).cast("int") - 1

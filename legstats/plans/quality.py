@@ -44,30 +44,33 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
     """One row per column: nulls, NaN values (floating columns only; NaN is
     not null) and exact distinct non-null values (NaN one value).
 
-    All columns are profiled in a single aggregation over one scan.
+    The table is unpivoted to ``(column_name, value)`` cells in one scan and
+    grouped by cell, so repeated values collapse map-side before the single
+    shuffle; values are compared through an exact text form (timestamps as
+    epoch microseconds, ``-0.0`` as ``0.0``).
     """
-    floating = {f.name for f in raw.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    aggs = []
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    floating = {c for c, t in fields.items() if isinstance(t, (T.DoubleType, T.FloatType))}
+    cells = []
     for c in raw.columns:
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"{c}__nulls"))
-        aggs.append((F.count_if(F.isnan(col)) if c in floating else F.lit(0).cast("long")).alias(f"{c}__nans"))
-        aggs.append(F.count_distinct(col).alias(f"{c}__distinct"))
-    wide = raw.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"`{c}__nulls`").alias("null_count"),
-                    F.col(f"`{c}__nans`").alias("nan_count"),
-                    F.col(f"`{c}__distinct`").alias("distinct_values"),
-                )
-                for c in raw.columns
-            ]
-        )
-    ).alias("_r")
-    return wide.select(rows).select("_r.*")
+        v = F.col(c)
+        if c in floating:
+            v = F.when(v == 0.0, F.lit(0.0)).otherwise(v)
+        elif isinstance(fields[c], (T.TimestampType, T.TimestampNTZType)):
+            v = F.unix_micros(v.cast("timestamp"))
+        cells.append(F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")))
+    long = raw.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell.*")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    nan = F.col("value") == "NaN"
+    profile = per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce(F.sum(F.when(nan & F.col("column_name").isin(sorted(floating) or [""]), F.col("_n"))), F.lit(0))
+        .cast("long")
+        .alias("nan_count"),
+        F.count("value").alias("distinct_values"),
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in raw.columns]), F.col("column_name"))
+    return profile.orderBy(order).select("column_name", "null_count", "nan_count", "distinct_values")
 
 
 def data_quality_profile_sql(columns: list[str], floating: set[str]) -> str:
@@ -161,7 +164,7 @@ QUARANTINED_LEGS_SQL = """SELECT DISTINCT id_basica, list_sort(list_filter([
     CASE WHEN sg_icao_origem IS NULL THEN 'origin_missing' END,
     CASE WHEN nr_passag_pagos < 0 THEN 'passengers_negative' END,
     CASE WHEN nr_ano_referencia IS NULL OR nr_ano_referencia NOT BETWEEN 2000 AND 2025 THEN 'year_invalid' END
-    ], x -> x IS NOT NULL)) AS reasons
+    ], lambda x: x IS NOT NULL)) AS reasons
 FROM flight_legs
 WHERE sg_empresa_icao IS NULL OR isnan(kg_carga_paga) OR kg_carga_paga < 0 OR cd_di IS NULL
    OR sg_icao_destino IS NULL OR nr_mes_referencia IS NULL OR nr_mes_referencia NOT BETWEEN 1 AND 12

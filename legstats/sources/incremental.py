@@ -53,7 +53,7 @@ def load_files(
     raw: DataFrame,
     path: str,
     clean: Callable[[DataFrame], DataFrame] = clean_legs,
-    files_per_batch: int = 32,
+    files_per_batch: int = 100,
     max_batches: int | None = None,
 ) -> list[str]:
     """Append the cleaned rows of every delivered file not yet committed to
