@@ -19,7 +19,18 @@ from legstats import schema as S
 
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.operators.cleaning import stage_counts as _stage_counts
-from legstats.plans import airport_graph, approximate, models, network, quality, reference, revisions, traffic, trends
+from legstats.plans import (
+    airport_graph,
+    approximate,
+    models,
+    network,
+    operations,
+    quality,
+    reference,
+    revisions,
+    traffic,
+    trends,
+)
 from legstats.sources.tables import (
     fresh_dir,
     read_aerodromes,
@@ -401,3 +412,15 @@ def nature_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_clustering(spark: SparkSession, root: str) -> DataFrame:
     return models.airport_clustering(cleaned_legs(spark, root), read_aerodromes(spark, root))
+
+
+def route_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return operations.route_load_factor(cleaned_legs(spark, root))
+
+
+def carrier_entry_exit_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return operations.carrier_entry_exit_by_year(cleaned_legs(spark, root))
+
+
+def delivery_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return operations.delivery_lag_by_month(read_legs(spark, root))

@@ -47,24 +47,28 @@ FROM t LEFT JOIN carriers c ON c.sg_empresa_icao = t.carrier"""
 
 def unknown_codes_report(legs: DataFrame, carriers: DataFrame, aerodromes: DataFrame) -> DataFrame:
     """Codes on the legs missing from the reference lists, with the number of
-    legs carrying each; a leg with one code at both ends counts once."""
-    carrier_codes = (
-        legs.where(F.col(S.CARRIER).isNotNull())
-        .join(carriers.select(S.CARRIER), S.CARRIER, "left_anti")
-        .groupBy(F.col(S.CARRIER).alias("code"))
-        .agg(F.count(F.lit(1)).alias("legs"))
-        .select(F.lit("carrier").alias("kind"), "code", "legs")
+    legs carrying each; a leg with one code at both ends counts once.
+
+    One scan: each leg yields its distinct ``(kind, code)`` pairs, which are
+    anti-joined with the listed codes of both kinds at once.
+    """
+
+    def coded(kind: str, column: str) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("code"))
+
+    pairs = F.array_distinct(
+        F.array(coded("carrier", S.CARRIER), coded("aerodrome", S.ORIGIN), coded("aerodrome", S.DESTINATION))
     )
-    ends = legs.select(F.explode(F.array_distinct(F.array(S.ORIGIN, S.DESTINATION))).alias("code")).where(
-        F.col("code").isNotNull()
+    found = legs.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("code").isNotNull())
+    listed = carriers.select(F.lit("carrier").alias("kind"), F.col(S.CARRIER).alias("code")).unionByName(
+        aerodromes.select(F.lit("aerodrome").alias("kind"), F.col(S.AERODROME).alias("code"))
     )
-    aerodrome_codes = (
-        ends.join(aerodromes.select(F.col(S.AERODROME).alias("code")), "code", "left_anti")
-        .groupBy("code")
+    return (
+        found.join(listed, ["kind", "code"], "left_anti")
+        .groupBy("kind", "code")
         .agg(F.count(F.lit(1)).alias("legs"))
-        .select(F.lit("aerodrome").alias("kind"), "code", "legs")
+        .orderBy("kind", F.col("legs").desc(), "code")
     )
-    return carrier_codes.unionByName(aerodrome_codes).orderBy("kind", F.col("legs").desc(), "code")
 
 
 UNKNOWN_CODES_REPORT_SQL = f"""WITH {CLEAN_LEGS_CTE}

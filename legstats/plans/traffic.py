@@ -219,8 +219,12 @@ def market_share(legs: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` carriers with their percentage of all passengers (every
     carrier and the null group in the denominator, so the rows need not add
     to 100).  The total is a one-row aggregate joined back, not collected."""
-    top = top_carriers(legs, k)
-    shared = with_share(top, "total_passengers", grand_total(legs, S.PASSENGERS, "_total"), "_total", "market_share_pct")
+    totals = carrier_totals(legs)
+    top = top_k(totals, "total_passengers", ["carrier"], k)
+    # The denominator sums the same per-carrier aggregate, so both sides share
+    # one scan and one shuffle.
+    overall = grand_total(totals, "total_passengers", "_total")
+    shared = with_share(top, "total_passengers", overall, "_total", "market_share_pct")
     return shared.orderBy(*ranking_order("total_passengers", ["carrier"]))
 
 

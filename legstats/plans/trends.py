@@ -95,10 +95,12 @@ def yearly_growth(legs: DataFrame) -> DataFrame:
     """Year-over-year change in passengers over the valid years.  The previous
     total is that of the calendar year before (null when it had no legs)."""
     totals = _valid_year_totals(legs)
-    prev = totals.select((F.col("year") + 1).alias("year"), F.col("total_passengers").alias("prev_passengers"))
-    joined = totals.join(prev, "year", "left")
+    # The window runs over at most one row per valid year.
+    by_year = Window.partitionBy(F.lit(0)).orderBy("year")
+    prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("total_passengers").over(by_year))
+    with_prev = totals.withColumn("prev_passengers", prev)
     change = F.col("total_passengers") - F.col("prev_passengers")
-    return joined.select(
+    return with_prev.select(
         "year", "total_passengers", "prev_passengers", percent(change, F.col("prev_passengers")).alias("growth_pct")
     ).orderBy("year")
 
@@ -125,10 +127,12 @@ def covid_recovery_index(legs: DataFrame, base_year: int = 2019, from_year: int
     """Monthly passengers from ``from_year`` on as a percentage of the same
     month of ``base_year``."""
     months = _valid_months(legs)
-    base = months.where(F.col("year") == base_year).select("month", F.col("total_passengers").alias("base_passengers"))
+    # The base of each month is found within that month's rows (one per year).
+    same_month = Window.partitionBy("month")
+    base = F.max(F.when(F.col("year") == base_year, F.col("total_passengers"))).over(same_month)
     return (
-        months.where(F.col("year") >= from_year)
-        .join(base, "month", "left")
+        months.withColumn("base_passengers", base)
+        .where(F.col("year") >= from_year)
         .select(
             "year",
             "month",

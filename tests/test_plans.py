@@ -55,3 +55,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf001):
 def test_year_filter_reaches_the_scan(spark, sf001):
     text = plan(traffic.year_range_filter(jobs.cleaned_legs(spark, sf001)))
     assert "GreaterThanOrEqual(nr_ano_referencia,2018)" in text and "LessThanOrEqual(nr_ano_referencia,2024)" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.market_share, jobs.top_carriers_with_others, jobs.nature_shares, jobs.yearly_growth, jobs.covid_recovery_index],
+)
+def test_repeated_subplans_share_one_scan(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1

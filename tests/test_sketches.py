@@ -78,3 +78,22 @@ def test_approx_summary_within_five_percent(spark, odd):
     assert abs(got["total_cargo_kg"] - exact["total_cargo_kg"]) <= 1e-9 * abs(exact["total_cargo_kg"])
     for k in ("carriers", "origins", "destinations"):
         assert abs(got[k] - exact[k]) <= 0.05 * exact[k]
+
+
+def test_delivery_lag_quantiles_within_rank_error(spark, sf001):
+    from legstats.plans import operations
+    from legstats.streaming.jobs import late_days
+
+    raw = read_legs(spark, sf001)
+    lags = {}
+    valid = raw.where("nr_ano_referencia BETWEEN 2000 AND 2025 AND nr_mes_referencia BETWEEN 1 AND 12")
+    for r in valid.groupBy(S.YEAR, S.MONTH).agg(F.collect_list(late_days()).alias("v")).collect():
+        lags[(r[0], r[1])] = np.array(sorted(r.v))
+    got = operations.delivery_lag_by_month(raw).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        v = lags[(r.year, r.month)]
+        n = len(v)
+        assert r.rows == n and r.max_lag_days == v.max() and abs(r.mean_lag_days - v.mean()) < 1e-9
+        for q, x in ((0.5, r.median_lag_days), (0.9, r.p90_lag_days)):
+            assert (v < x).sum() <= q * n + 0.01 * n and (v <= x).sum() >= q * n - 0.01 * n
