@@ -58,9 +58,14 @@ def valid_month(month: Column | str) -> Column:
     return _col(month).between(1, 12)
 
 
+# White space trimmed from both ends of codes and texts: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def clean_text(text: Column | str) -> Column:
     """Surrounding white space removed; null when nothing is left."""
-    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    trimmed = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(trimmed != "", trimmed)
 
 
@@ -72,6 +77,9 @@ def normalize_code(code: Column | str) -> Column:
 # Accented letters of the regulator's texts and their base letters, lower case.
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
 _BASE = "aaaaaeeeeiiiiooooouuuuc"
+# Combining diacritical marks (U+0300 to U+036F), which decomposed text
+# carries after its base letters.
+_COMBINING_MARKS = "".join(chr(c) for c in range(0x300, 0x370))
 
 
 def normalize_nature(nature: Column | str) -> Column:
@@ -82,7 +90,7 @@ def normalize_nature(nature: Column | str) -> Column:
     natures maps to the canonical ``Doméstica`` or ``Internacional``.
     """
     folded = F.lower(clean_text(nature))
-    plain = F.regexp_replace(F.translate(folded, _ACCENTED, _BASE), r"\p{M}", "")
+    plain = F.translate(F.translate(folded, _ACCENTED, _BASE), _COMBINING_MARKS, "")
     return (
         F.when(plain == "domestica", F.lit(S.DOMESTIC))
         .when(plain == "internacional", F.lit(S.INTERNATIONAL))

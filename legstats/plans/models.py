@@ -178,7 +178,9 @@ def airport_clustering(legs: DataFrame, aerodromes: DataFrame, k: int = 5, seed:
     """Group airports by traffic profile with k-means on standardised
     features: ``(airport, cluster, volume, seasonality, domestic_share,
     cargo_share)``."""
-    profiles = airport_profiles(legs, aerodromes)
+    # One row per listed aerodrome: computed once and checkpointed, so the
+    # scaler, the k-means iterations and the output read it instead of the legs.
+    profiles = airport_profiles(legs, aerodromes).checkpoint(eager=True)
     columns = ["volume", "seasonality", "domestic_share", "cargo_share"]
     model = Pipeline(
         stages=[

@@ -203,11 +203,16 @@ def normalized_legs(raw: DataFrame) -> DataFrame:
     return dedupe_records(narrow).orderBy(S.ID)
 
 
+# Trimming the same white space as the library: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+TRIM_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
 def _norm_code_sql(c: str) -> str:
-    return f"nullif(upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+    return f"nullif(upper(trim({c}, {TRIM_SQL})), '')"
 
 
-NORMALIZED_NATURE_SQL = """CASE strip_accents(lower(regexp_replace(ds_natureza_etapa, '^\\s+|\\s+$', '', 'g')))
+NORMALIZED_NATURE_SQL = f"""CASE strip_accents(lower(trim(ds_natureza_etapa, {TRIM_SQL})))
        WHEN 'domestica' THEN 'Doméstica' WHEN 'internacional' THEN 'Internacional' END"""
 
 NORMALIZED_LEGS_SQL = f"""SELECT DISTINCT id_basica, {_norm_code_sql('sg_empresa_icao')} AS carrier,

@@ -19,7 +19,7 @@ from legstats.functions import normalize_code, normalize_nature
 from legstats.operators.aggregate import ranking_order, totals_by
 from legstats.operators.cleaning import dedupe_records
 from legstats.plans.sql import CLEAN_LEGS_CTE
-from legstats.plans.quality import NORMALIZED_NATURE_SQL
+from legstats.plans.quality import NORMALIZED_NATURE_SQL, TRIM_SQL
 
 
 def carrier_enrichment(legs: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -142,8 +142,8 @@ def nature_consistency_check(legs: DataFrame, aerodromes: DataFrame) -> DataFram
 
 
 NATURE_CONSISTENCY_CHECK_SQL = f"""WITH {CLEAN_LEGS_CTE},
-k AS (SELECT *, upper(regexp_replace(sg_icao_origem, '^\\s+|\\s+$', '', 'g')) AS o,
-             upper(regexp_replace(sg_icao_destino, '^\\s+|\\s+$', '', 'g')) AS d,
+k AS (SELECT *, upper(trim(sg_icao_origem, {TRIM_SQL})) AS o,
+             upper(trim(sg_icao_destino, {TRIM_SQL})) AS d,
              {NORMALIZED_NATURE_SQL} AS stated FROM clean),
 j AS (SELECT k.*, CASE WHEN ao.nm_pais = '{S.HOME_COUNTRY}' AND ad.nm_pais = '{S.HOME_COUNTRY}'
                       THEN '{S.DOMESTIC}' ELSE '{S.INTERNATIONAL}' END AS expected_nature
