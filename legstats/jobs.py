@@ -372,12 +372,12 @@ def load_or_build_legs(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.load_or_build_legs(spark, source, output)
 
 
-def notebook_report(spark: SparkSession, root: str) -> DataFrame:
+def chart_report(spark: SparkSession, root: str) -> DataFrame:
     """The chart-ready results over the reused or built stored legs, as one
     long table."""
-    output = fresh_dir(spark, "notebook_report")
+    output = fresh_dir(spark, "chart_report")
     stored = pipeline.load_or_build_legs(spark, table_path(root, S.LEGS_TABLE), output)
-    return _bundle(traffic.notebook_report(stored))
+    return _bundle(traffic.chart_report(stored))
 
 
 def partitioned_legs_write(spark: SparkSession, root: str) -> DataFrame:

@@ -346,7 +346,7 @@ def report(legs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def notebook_report(legs: DataFrame) -> dict[str, DataFrame]:
+def chart_report(legs: DataFrame) -> dict[str, DataFrame]:
     """The chart-ready results: ten carriers, labelled routes, known years,
     labelled months, nature shares, airports, top seven plus others, cargo,
     the pandemic-window series and the summary table."""

@@ -1,5 +1,9 @@
 """CSV trees, stored datasets, reuse, partitioned stores, incremental loads
-and the validation split."""
+and the validation split.
+
+The small CSV files written here are made up for the tests, including the
+deliberately broken ones (reordered headers, ragged rows, decoy names).
+"""
 
 from __future__ import annotations
 

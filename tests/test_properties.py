@@ -1,5 +1,9 @@
 """Properties over generated legs: totals agree across analyses, cleaning
-is idempotent and the partitioning of the input changes no result."""
+is idempotent and the partitioning of the input changes no result.
+
+The generated legs are made up for the test; they mix valid and dirty codes,
+nulls, NaN cargo, negative passengers and out-of-range years and months.
+"""
 
 from __future__ import annotations
 
