@@ -425,3 +425,7 @@ def carrier_entry_exit_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
     return operations.delivery_lag_by_month(read_legs(spark, root))
+
+
+def revenue_passenger_km_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return operations.revenue_passenger_km_by_carrier(cleaned_legs(spark, root))

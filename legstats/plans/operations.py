@@ -94,3 +94,30 @@ def delivery_lag_by_month(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+def revenue_passenger_km_by_carrier(legs: DataFrame) -> DataFrame:
+    """Per (valid year, carrier): revenue passenger-kilometres (paying
+    passengers times leg distance), available seat-kilometres (seats offered
+    times distance) and their ratio, the distance-weighted load factor.
+    Legs without a distance add nothing to either measure."""
+    km = F.col(S.DISTANCE)
+    known = legs.where(valid_year(S.YEAR) & km.isNotNull() & ~F.isnan(km))
+    totals = known.groupBy(F.col(S.YEAR).alias("year"), F.col(S.CARRIER).alias("carrier")).agg(
+        F.sum(F.col(S.PASSENGERS) * km).alias("rpk"),
+        F.sum(F.coalesce(F.col(S.SEATS).cast("long"), F.lit(0)) * km).alias("ask"),
+        F.count(F.lit(1)).alias("legs"),
+    )
+    return totals.withColumn(
+        "load_factor_pct", F.when(F.col("ask") != 0, F.col("rpk") * 100.0 / F.col("ask"))
+    ).orderBy("year", F.col("rpk").desc(), F.col("carrier").asc_nulls_last())
+
+
+REVENUE_PASSENGER_KM_BY_CARRIER_SQL = f"""WITH {CLEAN_LEGS_CTE},
+t AS (SELECT nr_ano_referencia AS year, sg_empresa_icao AS carrier,
+             sum(nr_passag_pagos * km_distancia) AS rpk,
+             sum(coalesce(nr_assentos_ofertados, 0) * km_distancia) AS ask, count(*) AS legs
+      FROM clean WHERE nr_ano_referencia BETWEEN 2000 AND 2025 AND km_distancia IS NOT NULL
+        AND NOT isnan(km_distancia) GROUP BY 1, 2)
+SELECT *, CASE WHEN ask <> 0 THEN rpk * 100.0 / ask END AS load_factor_pct FROM t
+ORDER BY year, rpk DESC, carrier ASC NULLS LAST"""

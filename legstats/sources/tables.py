@@ -3,6 +3,7 @@ work folder where jobs keep their outputs."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their stored outputs and iteration checkpoints there, never to
-    a machine-local folder.  A session without the setting is an error: the
-    caller (or a test) must name the folder.
+    a machine-local folder.  On a cluster a session without the setting is an
+    error.  A local-mode session (one machine, where a local folder is the
+    shared folder) without it gets a new temporary folder of its own.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="legstats-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
