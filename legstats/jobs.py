@@ -31,6 +31,7 @@ from legstats.plans import (
     traffic,
     trends,
 )
+from legstats.sources.store import ETL_MAX_FILES
 from legstats.sources.tables import (
     fresh_dir,
     read_aerodromes,
@@ -327,13 +328,15 @@ def clean_legs_etl(spark: SparkSession, root: str) -> DataFrame:
     """Every raw leg cleaned and stored as Parquet (at most 8 files) in a
     fresh folder of the shared folder; returns the stored table."""
     raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
-    return pipeline.clean_and_store(raw, fresh_dir(spark, "clean_legs_etl"), fraction=1.0).table
+    output = fresh_dir(spark, "clean_legs_etl")
+    return pipeline.clean_and_store(raw, output, fraction=1.0, max_files=ETL_MAX_FILES).table
 
 
 def sampled_clean_etl(spark: SparkSession, root: str) -> DataFrame:
     """2% Bernoulli sample (seed 42) of the raw legs, cleaned and stored."""
     raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
-    return pipeline.clean_and_store(raw, fresh_dir(spark, "sampled_clean_etl"), fraction=0.02, seed=42).table
+    output = fresh_dir(spark, "sampled_clean_etl")
+    return pipeline.clean_and_store(raw, output, fraction=0.02, seed=42, max_files=ETL_MAX_FILES).table
 
 
 def _bundle(results: dict[str, DataFrame]) -> DataFrame:
@@ -368,8 +371,8 @@ def load_or_build_legs(spark: SparkSession, root: str) -> DataFrame:
     returns the second call's table, read from the store alone."""
     output = fresh_dir(spark, "load_or_build_legs")
     source = table_path(root, S.LEGS_TABLE)
-    pipeline.load_or_build_legs(spark, source, output)
-    return pipeline.load_or_build_legs(spark, source, output)
+    pipeline.load_or_build_legs(spark, source, output, max_files=ETL_MAX_FILES)
+    return pipeline.load_or_build_legs(spark, source, output, max_files=ETL_MAX_FILES)
 
 
 def chart_report(spark: SparkSession, root: str) -> DataFrame:

@@ -53,10 +53,10 @@ def clean_and_store(
     output: str,
     fraction: float = 1.0,
     seed: int = 42,
-    max_files: int = 8,
+    max_files: int | None = None,
 ) -> StoredResult:
     """Sample (before cleaning), clean and store the legs as Parquet at
-    ``output``, replacing it.  Counts: ``input_rows`` (rows after sampling)
+    ``output``, replacing it, in at most ``max_files`` files when given.  Counts: ``input_rows`` (rows after sampling)
     and ``kept_rows`` (rows after the leg-type filter)."""
     spark = raw.sparkSession
     sampled_obs, kept_obs = Observation("sampled"), Observation("kept")
@@ -74,7 +74,7 @@ def run_etl(
     fraction: float = 0.02,
     seed: int = 42,
     source_format: str = "csv",
-    max_files: int = 8,
+    max_files: int | None = None,
 ) -> dict[str, DataFrame]:
     """The whole batch job: read the delivered legs, sample, clean, store,
     and return the traffic report computed from the stored dataset."""
@@ -88,11 +88,16 @@ def load_or_build_legs(
     output: str,
     refresh: bool = False,
     source_format: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
     """Stored cleaned legs at ``output`` if complete, else built from
     ``source`` (every row, no sampling), stored and read back."""
     return store.load_or_build(
-        spark, output, lambda: clean_legs(read_raw_legs(spark, source, source_format)), refresh=refresh
+        spark,
+        output,
+        lambda: clean_legs(read_raw_legs(spark, source, source_format)),
+        refresh=refresh,
+        max_files=max_files,
     )
 
 

@@ -33,14 +33,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def limit_files(df: DataFrame, max_files: int) -> DataFrame:
-    """At most ``max_files`` output partitions.
+# File cap of the cleaning ETL jobs' stored output (at most 8 Parquet files).
+ETL_MAX_FILES = 8
+
+
+def limit_files(df: DataFrame, max_files: int | None) -> DataFrame:
+    """At most ``max_files`` output partitions (no cap when None).
 
     Merging a few partitions is done without a shuffle (``coalesce``); when
     the input has many more partitions than files, a shuffle
     (``repartition``) keeps the upstream scan and filter fully parallel
     instead of squeezing them into ``max_files`` tasks.
     """
+    if max_files is None:
+        return df
     current = df.rdd.getNumPartitions()
     if current <= max_files:
         return df
@@ -52,13 +58,14 @@ def limit_files(df: DataFrame, max_files: int) -> DataFrame:
 def write_dataset(
     df: DataFrame,
     path: str,
-    max_files: int = 8,
+    max_files: int | None = None,
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
 ) -> None:
-    """Write ``df`` as Parquet to ``path`` in at most ``max_files`` files per
-    partition folder; ``mode='overwrite'`` replaces the target.  A failed
-    write raises ``RuntimeError`` naming the target."""
+    """Write ``df`` as Parquet to ``path``, in at most ``max_files`` files
+    when given (otherwise one file per task, so large inputs keep their
+    parallelism); ``mode='overwrite'`` replaces the target.  A failed write
+    raises ``RuntimeError`` naming the target."""
     writer = limit_files(df, max_files).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,7 +86,7 @@ def load_or_build(
     path: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
-    max_files: int = 8,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Return the stored dataset at ``path`` when it is complete; otherwise
     (no marker, for example after an interrupted write, or ``refresh``) build

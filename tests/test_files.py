@@ -131,7 +131,7 @@ def test_load_or_build_reuses_complete_output_and_rebuilds_without_marker(spark,
 
 def test_clean_etl_counts_and_files(spark, folder, sf001):
     raw = pipeline.read_raw_legs(spark, f"{sf001}/{S.LEGS_TABLE}.parquet")
-    result = pipeline.clean_and_store(raw, os.path.join(folder, "clean"))
+    result = pipeline.clean_and_store(raw, os.path.join(folder, "clean"), max_files=8)
     assert result.counts["input_rows"] == raw.count()
     assert result.counts["kept_rows"] == keep_codes(raw).count() == result.table.count()
     assert len(glob.glob(f"{result.path}/part-*")) <= 8
