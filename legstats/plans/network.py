@@ -9,13 +9,12 @@ work on that much smaller aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
 from legstats.functions import percent, valid_year
 from legstats.operators.aggregate import rank_within, ranking_order, top_k, totals_by
-from legstats.operators.joins import join_on_keys
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
 
 
@@ -204,24 +203,23 @@ def carrier_network_breadth(legs: DataFrame) -> DataFrame:
     """Per (year, carrier): distinct directed routes with both ends known,
     distinct airports at either end, and legs.
 
-    The legs are first reduced to one row per (year, carrier, route), so the
-    distinct counts run on that aggregate, not on the legs.
+    The legs are first reduced to one row per (year, carrier, route); that
+    aggregate is exploded into its two ends and grouped once more, so the
+    distinct counts run on the aggregate, in the same pass.
     """
     routes = legs.groupBy(S.YEAR, S.CARRIER, S.ORIGIN, S.DESTINATION).agg(F.count(F.lit(1)).alias("_n"))
-    per = routes.groupBy(S.YEAR, S.CARRIER).agg(
-        F.count_if(_both_ends()).alias("routes"), F.sum("_n").alias("legs")
+    ends = routes.select(
+        S.YEAR,
+        S.CARRIER,
+        "_n",
+        _both_ends().alias("_known"),
+        F.posexplode(F.array(S.ORIGIN, S.DESTINATION)).alias("_end", "airport"),
     )
-    airports = (
-        _endpoints(routes, S.YEAR, S.CARRIER)
-        .groupBy(S.YEAR, S.CARRIER)
-        .agg(F.count_distinct("airport").alias("airports"))
-    )
-    return join_on_keys(per, airports, [S.YEAR, S.CARRIER], "left").select(
-        F.col(S.YEAR).alias("year"),
-        F.col(S.CARRIER).alias("carrier"),
-        "routes",
-        F.coalesce("airports", F.lit(0)).alias("airports"),
-        "legs",
+    first_end = F.col("_end") == 0
+    return ends.groupBy(F.col(S.YEAR).alias("year"), F.col(S.CARRIER).alias("carrier")).agg(
+        F.count_if(first_end & F.col("_known")).alias("routes"),
+        F.count_distinct("airport").alias("airports"),
+        F.sum(F.when(first_end, F.col("_n")).otherwise(F.lit(0))).alias("legs"),
     )
 
 
@@ -314,13 +312,13 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 
 def routes_opened_closed_by_year(legs: DataFrame) -> DataFrame:
     """Per valid year: routes flown, routes flown for the first time and
-    routes flown for the last time."""
-    ry = route_years(legs)
-    span = ry.groupBy(S.ORIGIN, S.DESTINATION).agg(F.min(S.YEAR).alias("_first"), F.max(S.YEAR).alias("_last"))
+    routes flown for the last time.  A route's first and last year come from
+    a window over its own years (at most one row per valid year)."""
+    route = Window.partitionBy(S.ORIGIN, S.DESTINATION)
     y = F.col(S.YEAR)
+    spans = route_years(legs).select(y, F.min(y).over(route).alias("_first"), F.max(y).over(route).alias("_last"))
     return (
-        ry.join(span, [S.ORIGIN, S.DESTINATION])
-        .groupBy(y.alias("year"))
+        spans.groupBy(y.alias("year"))
         .agg(
             F.count(F.lit(1)).alias("active_routes"),
             F.count_if(y == F.col("_first")).alias("opened_routes"),

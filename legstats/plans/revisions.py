@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legstats import schema as S
-from legstats.operators.aggregate import totals_by
-from legstats.operators.cleaning import clean_legs, dedupe_records
-from legstats.operators.joins import join_on_keys
+from legstats.operators.cleaning import clean_legs, dedupe_records, is_kept_code
 from legstats.operators.revisions import apply_revisions, latest_revisions
 
 # Default instant of the point-in-time view.
@@ -70,31 +68,30 @@ latest AS (
 
 def revision_impact_by_month(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per (year, month) of the legs: passengers and legs before and after
-    the revisions, and how many existing records were revised."""
-    legs = dedupe_records(raw)
+    the revisions, and how many existing records were revised.
+
+    One pass: each record is joined with its latest revision once, and the
+    before and after measures are conditional sums of the same aggregation.
+    """
     latest = latest_revisions(revisions)
-    keys = {S.YEAR: "year", S.MONTH: "month"}
-    before = totals_by(clean_legs(legs), [S.YEAR, S.MONTH], S.PASSENGERS, "passengers_before", "legs_before", keys)
-    after = totals_by(
-        clean_legs(apply_revisions(legs, latest)), [S.YEAR, S.MONTH], S.PASSENGERS, "passengers_after", "legs_after", keys
+    joined = dedupe_records(raw).join(latest, S.ID, "left")
+    op = F.col("_latest.operation")
+    updated = op == S.UPDATE
+    code_after = F.when(updated, F.col(f"_latest.{S.LEG_CODE}")).otherwise(F.col(S.LEG_CODE))
+    passengers_after = F.when(updated, F.col(f"_latest.{S.PASSENGERS}")).otherwise(F.col(S.PASSENGERS))
+    kept_before = is_kept_code(F.col(S.LEG_CODE))
+    kept_after = (op.isNull() | (op != S.DELETE)) & is_kept_code(code_after)
+    zero = F.lit(0).cast("long")
+    totals = joined.groupBy(F.col(S.YEAR).alias("year"), F.col(S.MONTH).alias("month")).agg(
+        F.sum(F.when(kept_before, F.coalesce(F.col(S.PASSENGERS), zero)).otherwise(zero)).alias("passengers_before"),
+        F.sum(F.when(kept_after, F.coalesce(passengers_after, zero)).otherwise(zero)).alias("passengers_after"),
+        F.count_if(kept_before).alias("legs_before"),
+        F.count_if(kept_after).alias("legs_after"),
+        F.count_if(op.isNotNull()).alias("revised_legs"),
     )
-    revised = (
-        legs.join(latest.select(S.ID), S.ID, "left_semi")
-        .groupBy(F.col(S.YEAR).alias("year"), F.col(S.MONTH).alias("month"))
-        .agg(F.count(F.lit(1)).alias("revised_legs"))
+    return totals.where((F.col("legs_before") > 0) | (F.col("legs_after") > 0)).orderBy(
+        F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()
     )
-    both = join_on_keys(before, after, ["year", "month"], "full")
-    out = join_on_keys(both, revised, ["year", "month"], "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "year",
-        "month",
-        F.coalesce("passengers_before", zero).alias("passengers_before"),
-        F.coalesce("passengers_after", zero).alias("passengers_after"),
-        F.coalesce("legs_before", zero).alias("legs_before"),
-        F.coalesce("legs_after", zero).alias("legs_after"),
-        F.coalesce("revised_legs", zero).alias("revised_legs"),
-    ).orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
 
 
 REVISION_IMPACT_BY_MONTH_SQL = f"""WITH legs AS (SELECT DISTINCT * FROM flight_legs),
