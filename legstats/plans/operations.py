@@ -3,7 +3,7 @@ leave the market, and how late the deliveries arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
@@ -45,11 +45,12 @@ def carrier_entry_exit_by_year(legs: DataFrame) -> DataFrame:
         .select(F.col(S.CARRIER).alias("carrier"), F.col(S.YEAR).alias("year"))
         .distinct()
     )
-    span = years.groupBy("carrier").agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
+    # A window over the carrier's own years (at most one row per valid year).
+    carrier = Window.partitionBy("carrier")
     y = F.col("year")
+    spans = years.select(y, F.min(y).over(carrier).alias("_first"), F.max(y).over(carrier).alias("_last"))
     return (
-        years.join(span, "carrier")
-        .groupBy("year")
+        spans.groupBy("year")
         .agg(
             F.count(F.lit(1)).alias("active_carriers"),
             F.count_if(y == F.col("_first")).alias("entering_carriers"),

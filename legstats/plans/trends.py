@@ -254,8 +254,9 @@ def carrier_month_gaps(legs: DataFrame) -> DataFrame:
     """Calendar months inside each known carrier's active period (first to
     last valid month with a leg) in which it reported no leg.
 
-    The calendar of a carrier is generated from its first and last month, so
-    it is bounded by the valid years, not by the data.
+    Each active month is paired with the carrier's next active month (a
+    window over at most one row per calendar month); the months strictly
+    between them are the gaps.  One pass, no calendar to anti-join.
     """
     idx = F.col(S.YEAR) * 12 + F.col(S.MONTH) - 1
     active = (
@@ -263,9 +264,9 @@ def carrier_month_gaps(legs: DataFrame) -> DataFrame:
         .select(F.col(S.CARRIER).alias("carrier"), idx.alias("_m"))
         .distinct()
     )
-    span = active.groupBy("carrier").agg(F.min("_m").alias("_first"), F.max("_m").alias("_last"))
-    calendar = span.select("carrier", F.explode(F.sequence("_first", "_last")).alias("_m"))
-    gaps = calendar.join(active, ["carrier", "_m"], "left_anti")
+    following = F.lead("_m").over(Window.partitionBy("carrier").orderBy("_m"))
+    pairs = active.withColumn("_next", following).where(F.col("_next") - F.col("_m") > 1)
+    gaps = pairs.select("carrier", F.explode(F.sequence(F.col("_m") + 1, F.col("_next") - 1)).alias("_m"))
     return gaps.select(
         "carrier",
         F.floor(F.col("_m") / 12).cast("int").alias("year"),

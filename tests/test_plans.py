@@ -66,3 +66,30 @@ def test_repeated_subplans_share_one_scan(spark, sf001, job):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+ONE_PASS = [
+    "carrier_ranking", "top_carriers", "top_routes", "labelled_top_routes", "yearly_traffic", "yearly_traffic_known",
+    "monthly_seasonality", "labelled_months", "nature_distribution", "nature_shares", "top_airports", "market_share",
+    "top_carriers_with_others", "top_cargo_carriers", "year_month_series", "dataset_summary", "summary_metrics",
+    "stage_counts", "grand_total_passengers", "year_range_filter", "airport_endpoint_rows", "top_routes_by_year",
+    "city_pair_ranking", "route_direction_imbalance", "airport_traffic_by_year", "airport_departures_arrivals",
+    "top_cargo_routes", "cargo_by_airport", "carrier_network_breadth", "route_competition", "route_lifespan",
+    "routes_opened_closed_by_year", "top_routes_per_carrier", "carrier_ranking_by_year", "market_share_by_year",
+    "carrier_concentration_by_year", "yearly_growth", "covid_recovery_index", "seasonality_share_by_year",
+    "busiest_month_per_year", "cumulative_passengers_by_carrier", "nature_by_year", "carrier_nature_mix",
+    "carrier_month_gaps", "traffic_anomaly_flags", "leg_code_profile", "data_quality_profile",
+    "file_delivery_summary", "normalized_legs", "dedupe_legs", "keyed_sample", "carrier_enrichment",
+    "unknown_codes_report", "passengers_by_state", "international_by_country", "nature_consistency_check",
+    "apply_leg_revisions", "legs_as_of", "revision_impact_by_month", "approx_distinct_routes_by_year",
+    "approx_passenger_quantiles_by_carrier", "approx_top_routes", "approx_dataset_summary", "route_load_factor",
+    "carrier_entry_exit_by_year", "delivery_lag_by_month", "revenue_passenger_km_by_carrier",
+]
+
+
+@pytest.mark.parametrize("name", ONE_PASS)
+def test_every_analysis_reads_the_legs_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("flight_legs.parquet") == 1
