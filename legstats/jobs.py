@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from legstats import pipeline
 from legstats import schema as S
-
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.operators.cleaning import stage_counts as _stage_counts
 from legstats.plans import (
