@@ -431,3 +431,7 @@ def delivery_lag_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_passenger_km_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     return operations.revenue_passenger_km_by_carrier(cleaned_legs(spark, root))
+
+
+def revised_share_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.revised_share_by_carrier(read_legs(spark, root), read_revisions(spark, root))

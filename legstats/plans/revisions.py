@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legstats import schema as S
+from legstats.functions import percent
 from legstats.operators.cleaning import clean_legs, dedupe_records, is_kept_code
 from legstats.operators.revisions import apply_revisions, latest_revisions
+from legstats.plans.sql import percent_sql
 
 # Default instant of the point-in-time view.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -111,3 +113,31 @@ FROM ym
 LEFT JOIN b ON b.year IS NOT DISTINCT FROM ym.year AND b.month IS NOT DISTINCT FROM ym.month
 LEFT JOIN a ON a.year IS NOT DISTINCT FROM ym.year AND a.month IS NOT DISTINCT FROM ym.month
 LEFT JOIN r ON r.year IS NOT DISTINCT FROM ym.year AND r.month IS NOT DISTINCT FROM ym.month"""
+
+
+def revised_share_by_carrier(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per carrier as written (null a group): its records, how many have at
+    least one revision, how many are withdrawn by their latest revision, and
+    the revised share of its records in percent.  Shows carriers whose first
+    deliveries need correcting most."""
+    latest = latest_revisions(revisions)
+    op = F.col("_latest.operation")
+    joined = dedupe_records(raw.select(S.ID, S.CARRIER)).join(latest.select(S.ID, "_latest"), S.ID, "left")
+    totals = joined.groupBy(F.col(S.CARRIER).alias("carrier")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(op.isNotNull()).alias("revised_records"),
+        F.count_if(op == S.DELETE).alias("withdrawn_records"),
+    )
+    return totals.withColumn("revised_pct", percent("revised_records", "records")).orderBy(
+        F.col("revised_pct").desc_nulls_last(), F.col("carrier").asc_nulls_last()
+    )
+
+
+REVISED_SHARE_BY_CARRIER_SQL = f"""WITH legs AS (SELECT DISTINCT id_basica, sg_empresa_icao FROM flight_legs),
+{_LATEST_SQL},
+t AS (SELECT l.sg_empresa_icao AS carrier, count(*) AS records,
+             count(*) FILTER (WHERE r.tp_operacao IS NOT NULL) AS revised_records,
+             count(*) FILTER (WHERE r.tp_operacao = 'D') AS withdrawn_records
+      FROM legs l LEFT JOIN latest r USING (id_basica) GROUP BY 1)
+SELECT *, {percent_sql('revised_records', 'records')} AS revised_pct FROM t
+ORDER BY revised_pct DESC NULLS LAST, carrier ASC NULLS LAST"""
