@@ -191,3 +191,27 @@ def test_quarantine_splits_and_counts(spark, folder, odd):
     for name, count in result.counts.items():
         assert count == flagged.where(F.array_contains("reasons", name)).count()
     assert all(list(r.reasons) == sorted(r.reasons) for r in result.table.collect())
+
+
+def test_batch_etl_from_csv_tree_to_report(spark, folder):
+    from tests.conftest import assert_same_rows, data_dir
+    from legstats.plans import traffic
+
+    tables = data_dir("sf0.001")
+    legs = read_legs(spark, tables)
+    tree = os.path.join(folder, "deliveries")
+    (
+        legs.repartition(3)
+        .write.option("header", "true")
+        .option("encoding", "ISO-8859-1")
+        .option("quoteAll", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(os.path.join(tree, "2024", "lote"))
+    )
+    report = pipeline.run_etl(spark, tree, os.path.join(folder, "stored"), fraction=1.0, source_format="csv")
+    expected = traffic.report(clean_legs(legs))
+    assert list(report) == list(expected)
+    for name in report:
+        assert_same_rows(report[name].toPandas(), expected[name].toPandas(), ordered=True)
