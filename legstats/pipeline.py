@@ -109,7 +109,11 @@ def store_partitioned(spark: SparkSession, legs: DataFrame, output: str) -> Data
 
 
 def load_incrementally(
-    spark: SparkSession, raw: DataFrame, output: str, files_per_batch: int = 100, max_batches: int | None = None
+    spark: SparkSession,
+    raw: DataFrame,
+    output: str,
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
 ) -> DataFrame:
     """Load the cleaned rows of each delivered file into ``output``,
     resuming after any stop; returns the committed table."""

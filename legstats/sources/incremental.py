@@ -29,6 +29,9 @@ from legstats.sources.store import path_exists
 
 COMMITS = "_commits"
 DATA = "data"
+# Pending file lists up to this length are broadcast to select their rows;
+# longer lists are joined by shuffle.
+BROADCAST_FILES = 100_000
 
 
 def delivered_files(raw: DataFrame) -> DataFrame:
@@ -53,27 +56,36 @@ def load_files(
     raw: DataFrame,
     path: str,
     clean: Callable[[DataFrame], DataFrame] = clean_legs,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> list[str]:
     """Append the cleaned rows of every delivered file not yet committed to
-    the table at ``path``, ``files_per_batch`` files per write, in delivery
-    order.  Returns the names committed by this call.  ``max_batches`` stops
-    early (a planned stop; the next call resumes).
-
-    The list of delivered files is one row per file, small next to the rows,
-    and is the only thing brought to the driver.
+    the table at ``path``, in delivery order, and return the names committed
+    by this call.
+
+    By default all pending files go through one pass over ``raw``; with
+    ``files_per_batch`` each write covers that many files, so a stop loses at
+    most one batch of work.  ``max_batches`` stops early (a planned stop; the
+    next call resumes).  Either way every file lands in a partition of its
+    own and is committed by name only after its write has committed.
+
+    The list of delivered files (one row per file, small next to the rows)
+    is the only thing brought to the driver; its length is known there, which
+    bounds the broadcast of the names that select a batch's rows.
     """
     done = committed_files(spark, path)
     pending = [r.file_name for r in delivered_files(raw).collect() if r.file_name not in done]
     data = f"{path.rstrip('/')}/{DATA}"
     log = f"{path.rstrip('/')}/{COMMITS}"
+    size = files_per_batch or max(len(pending), 1)
     committed: list[str] = []
-    for start in range(0, len(pending), files_per_batch):
-        if max_batches is not None and start // files_per_batch >= max_batches:
+    for start in range(0, len(pending), size):
+        if max_batches is not None and start // size >= max_batches:
             break
-        batch = pending[start : start + files_per_batch]
-        rows = clean(raw.where(F.col(S.FILE_NAME).isin(batch)))
+        batch = pending[start : start + size]
+        names = spark.createDataFrame([(name,) for name in batch], f"{S.FILE_NAME} string")
+        selector = F.broadcast(names) if len(batch) <= BROADCAST_FILES else names
+        rows = clean(raw.join(selector, S.FILE_NAME, "left_semi"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
