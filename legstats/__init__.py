@@ -16,7 +16,10 @@ Layout:
   incremental and partitioned loads)
 * ``legstats.plans``      -- the analyses, each a ``DataFrame -> DataFrame``
 * ``legstats.streaming``  -- Structured Streaming jobs
+* ``legstats.pipeline``   -- storing jobs: the cleaning ETL, reuse-or-build,
+  partitioned and incremental stores, the validation split
 * ``legstats.jobs``       -- runnable jobs taking ``(spark, tables_root)``
+* ``legstats.session``    -- session settings sized for an input
 """
 
 __version__ = "0.1.0"

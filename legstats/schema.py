@@ -88,6 +88,29 @@ AERODROME_COUNTRY = "nm_pais"
 AERODROME_STATE = "sg_uf"
 NATIONALITY = "ds_nacionalidade"
 
+CARRIER_SCHEMA = T.StructType(
+    [
+        T.StructField(CARRIER, T.StringType()),
+        T.StructField(CARRIER_NAME, T.StringType()),
+        T.StructField("nm_pais_sede", T.StringType()),
+        T.StructField(NATIONALITY, T.StringType()),
+        T.StructField("dt_inicio_operacao", T.DateType()),
+    ]
+)
+
+AERODROME_SCHEMA = T.StructType(
+    [
+        T.StructField(AERODROME, T.StringType()),
+        T.StructField("nm_aerodromo", T.StringType()),
+        T.StructField("nm_municipio", T.StringType()),
+        T.StructField(AERODROME_STATE, T.StringType()),
+        T.StructField(AERODROME_COUNTRY, T.StringType()),
+        T.StructField("nm_continente", T.StringType()),
+        T.StructField("nr_latitude", T.DoubleType()),
+        T.StructField("nr_longitude", T.DoubleType()),
+    ]
+)
+
 # Table names as stored under a tables root folder.
 LEGS_TABLE = "flight_legs"
 REVISIONS_TABLE = "leg_revisions"

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from legstats import schema as S
 
@@ -16,25 +17,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Table ``name`` under ``root``; with ``schema`` the files are read with
+    the declared types and no schema-discovery job runs."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_legs(spark: SparkSession, root: str) -> DataFrame:
     """Raw leg records as delivered, every row (copies included)."""
-    return read_table(spark, root, S.LEGS_TABLE)
+    return read_table(spark, root, S.LEGS_TABLE, S.LEG_SCHEMA)
 
 
 def read_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, S.REVISIONS_TABLE)
+    return read_table(spark, root, S.REVISIONS_TABLE, S.REVISION_SCHEMA)
 
 
 def read_carriers(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, S.CARRIERS_TABLE)
+    return read_table(spark, root, S.CARRIERS_TABLE, S.CARRIER_SCHEMA)
 
 
 def read_aerodromes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, S.AERODROMES_TABLE)
+    return read_table(spark, root, S.AERODROMES_TABLE, S.AERODROME_SCHEMA)
 
 
 def shared_dir(spark: SparkSession) -> str:

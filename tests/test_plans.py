@@ -94,3 +94,14 @@ def test_every_analysis_reads_the_legs_once(spark, sf001, name):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("flight_legs.parquet") == 1
+
+
+def test_building_analyses_starts_no_job(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("legstats-build", "building analyses only")
+    try:
+        for name in ONE_PASS:
+            getattr(jobs, name)(spark, sf001)
+        assert list(tracker.getJobIdsForGroup("legstats-build")) == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
