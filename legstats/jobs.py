@@ -11,7 +11,7 @@ back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legstats import pipeline
@@ -339,21 +339,21 @@ def sampled_clean_etl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bundle(results: dict[str, DataFrame]) -> DataFrame:
-    """Named results as one long table: ``(analysis, row_number, row)`` with
-    each row as JSON, in each result's own order."""
-    parts = []
-    for name, df in results.items():
-        indexed = df.select(F.to_json(F.struct(*df.columns)).alias("row"), F.monotonically_increasing_id().alias("_i"))
-        parts.append(
-            indexed.select(
-                F.lit(name).alias("analysis"),
-                F.row_number().over(Window.orderBy("_i")).alias("row_number"),
-                "row",
-            )
+    """Named results as one long table: ``(analysis, position, row)`` with
+    each row as JSON.  ``position`` increases with each result's own order
+    (it is Spark's partition-ordered row id, so no task has to gather a whole
+    result to number it)."""
+    parts = [
+        df.select(
+            F.lit(name).alias("analysis"),
+            F.monotonically_increasing_id().alias("position"),
+            F.to_json(F.struct(*df.columns)).alias("row"),
         )
+        for name, df in results.items()
+    ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

@@ -186,3 +186,14 @@ def test_empty_table(legs):
     assert rows(traffic.top_carriers_with_others(empty)) == [("Outras", 0, None, True)]
     assert rows(traffic.dataset_summary(empty)) == [(0, 0, 0, 0, None, None, None, None)]
     assert rows(traffic.carrier_ranking(empty)) == []
+
+
+def test_bundles_keep_each_result_in_order(spark, sf001):
+    from legstats import jobs
+
+    bundle = jobs.eda_report(spark, sf001)
+    names = [r.analysis for r in bundle.select("analysis").distinct().collect()]
+    assert sorted(names) == sorted(traffic.report(jobs.cleaned_legs(spark, sf001)))
+    got = [r.row for r in bundle.where("analysis = 'passengers_by_airline'").orderBy("position").collect()]
+    expected = traffic.carrier_ranking(jobs.cleaned_legs(spark, sf001)).toJSON().collect()
+    assert got == expected
