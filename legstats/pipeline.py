@@ -54,15 +54,17 @@ def clean_and_store(
     fraction: float = 1.0,
     seed: int = 42,
     max_files: int | None = None,
+    mode: str = "errorifexists",
 ) -> StoredResult:
     """Sample (before cleaning), clean and store the legs as Parquet at
-    ``output``, replacing it, in at most ``max_files`` files when given.  Counts: ``input_rows`` (rows after sampling)
+    ``output``, in at most ``max_files`` files when given; ``mode='overwrite'``
+    replaces an existing output.  Counts: ``input_rows`` (rows after sampling)
     and ``kept_rows`` (rows after the leg-type filter)."""
     spark = raw.sparkSession
     sampled_obs, kept_obs = Observation("sampled"), Observation("kept")
     sampled = sample_rows(raw, fraction, seed).observe(sampled_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_legs(sampled).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    store.write_dataset(cleaned, output, max_files=max_files)
+    store.write_dataset(cleaned, output, max_files=max_files, mode=mode)
     counts = {"input_rows": int(sampled_obs.get["rows"]), "kept_rows": int(kept_obs.get["rows"])}
     return StoredResult(store.read_dataset(spark, output), output, counts)
 
@@ -75,10 +77,13 @@ def run_etl(
     seed: int = 42,
     source_format: str = "csv",
     max_files: int | None = None,
+    mode: str = "errorifexists",
 ) -> dict[str, DataFrame]:
     """The whole batch job: read the delivered legs, sample, clean, store,
-    and return the traffic report computed from the stored dataset."""
-    stored = clean_and_store(read_raw_legs(spark, source, source_format), output, fraction, seed, max_files)
+    and return the traffic report computed from the stored dataset.
+    ``mode='overwrite'`` replaces an existing output."""
+    raw = read_raw_legs(spark, source, source_format)
+    stored = clean_and_store(raw, output, fraction, seed, max_files, mode)
     return traffic.report(stored.table)
 
 

@@ -59,13 +59,14 @@ def write_dataset(
     df: DataFrame,
     path: str,
     max_files: int | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
 ) -> None:
     """Write ``df`` as Parquet to ``path``, in at most ``max_files`` files
     when given (otherwise one file per task, so large inputs keep their
-    parallelism); ``mode='overwrite'`` replaces the target.  A failed write
-    raises ``RuntimeError`` naming the target."""
+    parallelism).  An existing target is an error unless the caller passes
+    ``mode='overwrite'`` to replace it.  A failed write raises
+    ``RuntimeError`` naming the target."""
     writer = limit_files(df, max_files).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -96,7 +97,9 @@ def load_or_build(
     fresh build give the same table, and a reuse reads no raw data.
     """
     if refresh or not is_complete(spark, path):
-        write_dataset(build(), path, max_files=max_files)
+        # The folder is this job's own output: a missing marker means an
+        # earlier build stopped half-way, so it is replaced, not reused.
+        write_dataset(build(), path, max_files=max_files, mode="overwrite")
     return read_dataset(spark, path)
 
 

@@ -102,9 +102,15 @@ def test_half_way_share_rounds_away_from_zero(spark):
 
 def test_write_caps_files_and_marks_completion(spark, folder):
     df = spark.range(100).repartition(2)
-    store.write_dataset(df, folder, max_files=8)
-    assert len(glob.glob(f"{folder}/part-*.parquet")) == 2
-    assert store.is_complete(spark, folder)
+    few = os.path.join(folder, "few")
+    store.write_dataset(df, few, max_files=8)
+    assert len(glob.glob(f"{few}/part-*.parquet")) == 2
+    assert store.is_complete(spark, few)
+    # An existing target is kept unless replacing is asked for.
+    with pytest.raises(RuntimeError):
+        store.write_dataset(df, few)
+    store.write_dataset(spark.range(5), few, mode="overwrite")
+    assert spark.read.parquet(few).count() == 5
     many = spark.range(1000).repartition(40)
     out = os.path.join(folder, "many")
     store.write_dataset(many, out, max_files=8)
