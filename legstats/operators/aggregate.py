@@ -72,19 +72,16 @@ def with_share(
     denominator: DataFrame,
     total: str,
     share: str,
-    on: Sequence[str] | None = None,
     digits: int = 2,
 ) -> DataFrame:
     """Add ``share = 100 * part / total``, rounded half away from zero.
 
-    ``denominator`` holds the totals: one row for a global total (joined as a
-    one-row broadcast, never collected to the driver), or one row per ``on``
-    group.  The share is null where the total is 0.
+    ``denominator`` is a one-row table holding the total; it is joined as a
+    one-row broadcast, never collected to the driver.  Per-group totals are
+    window sums over the (small) aggregate instead, see the yearly shares.
+    The share is null where the total is 0.
     """
-    if on:
-        joined = df.join(denominator, on=list(on), how="left")
-    else:
-        joined = df.crossJoin(F.broadcast(denominator))
+    joined = df.crossJoin(F.broadcast(denominator))
     return joined.withColumn(share, percent(F.col(part), F.col(total), digits)).drop(total)
 
 
