@@ -4,6 +4,7 @@ whole-stage code generation."""
 from legstats.functions.expressions import (
     MONTH_LABELS,
     clean_text,
+    late_days,
     month_label,
     normalize_code,
     normalize_nature,
@@ -16,6 +17,7 @@ from legstats.functions.expressions import (
 __all__ = [
     "MONTH_LABELS",
     "clean_text",
+    "late_days",
     "month_label",
     "normalize_code",
     "normalize_nature",

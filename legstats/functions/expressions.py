@@ -95,3 +95,12 @@ def normalize_nature(nature: Column | str) -> Column:
         F.when(plain == "domestica", F.lit(S.DOMESTIC))
         .when(plain == "internacional", F.lit(S.INTERNATIONAL))
     )
+
+
+def late_days(year: str = S.YEAR, month: str = S.MONTH, loaded: str = S.LOADED) -> Column:
+    """Whole days from the end of the reference month (00:00 UTC on the first
+    day of the next month) to the load time, rounded down."""
+    month_start = F.make_timestamp(F.col(year), F.col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    month_end = F.timestamp_add("MONTH", F.lit(1), month_start)
+    seconds = F.unix_micros(F.col(loaded)) - F.unix_micros(month_end)
+    return F.floor(seconds / F.lit(86_400_000_000)).cast("int")

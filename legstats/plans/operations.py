@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
-from legstats.functions import percent, valid_month, valid_year
+from legstats.functions import late_days, percent, valid_month, valid_year
 from legstats.operators.aggregate import ranking_order
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
-from legstats.streaming.jobs import late_days
 
 
 def route_load_factor(legs: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_approx_summary_within_five_percent(spark, odd):
 
 def test_delivery_lag_quantiles_within_rank_error(spark, sf001):
     from legstats.plans import operations
-    from legstats.streaming.jobs import late_days
+    from legstats.functions import late_days
 
     raw = read_legs(spark, sf001)
     lags = {}
