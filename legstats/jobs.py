@@ -435,3 +435,7 @@ def revenue_passenger_km_by_carrier(spark: SparkSession, root: str) -> DataFrame
 
 def revised_share_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revised_share_by_carrier(read_legs(spark, root), read_revisions(spark, root))
+
+
+def city_pair_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return network.city_pair_seasonality(cleaned_legs(spark, root))

@@ -358,3 +358,32 @@ t AS (SELECT sg_empresa_icao AS carrier, sg_icao_origem AS origin, sg_icao_desti
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY carrier ORDER BY total_passengers DESC,
              origin, destination) AS INTEGER) AS rank FROM t)
 SELECT * FROM r WHERE rank <= 3 ORDER BY carrier ASC NULLS LAST, rank"""
+
+
+def city_pair_seasonality(legs: DataFrame) -> DataFrame:
+    """Month profile of every undirected airport pair (both ends known, codes
+    as written): passengers per valid calendar month summed over all years,
+    and each month's share of the pair's total, to tell holiday routes from
+    business routes.  The share is a window over the pair's own months."""
+    known = legs.where(_both_ends() & F.col(S.MONTH).between(1, 12))
+    months = known.groupBy(
+        F.least(S.ORIGIN, S.DESTINATION).alias("airport_a"),
+        F.greatest(S.ORIGIN, S.DESTINATION).alias("airport_b"),
+        F.col(S.MONTH).alias("month"),
+    ).agg(F.sum(S.PASSENGERS).alias("total_passengers"))
+    pair_total = F.sum("total_passengers").over(Window.partitionBy("airport_a", "airport_b"))
+    return months.withColumn("month_share_pct", percent(F.col("total_passengers"), pair_total)).orderBy(
+        "airport_a", "airport_b", "month"
+    )
+
+
+CITY_PAIR_SEASONALITY_SQL = f"""WITH {CLEAN_LEGS_CTE},
+m AS (SELECT least(sg_icao_origem, sg_icao_destino) AS airport_a,
+             greatest(sg_icao_origem, sg_icao_destino) AS airport_b,
+             nr_mes_referencia AS month, sum(nr_passag_pagos) AS p
+      FROM clean WHERE sg_icao_origem IS NOT NULL AND sg_icao_destino IS NOT NULL
+        AND nr_mes_referencia BETWEEN 1 AND 12 GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(p) OVER (PARTITION BY airport_a, airport_b) AS pair_p FROM m)
+SELECT airport_a, airport_b, month, CAST(p AS BIGINT) AS total_passengers,
+       {percent_sql('p', 'pair_p')} AS month_share_pct
+FROM t ORDER BY 1, 2, 3"""

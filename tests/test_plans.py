@@ -84,7 +84,7 @@ ONE_PASS = [
     "apply_leg_revisions", "legs_as_of", "revision_impact_by_month", "approx_distinct_routes_by_year",
     "approx_passenger_quantiles_by_carrier", "approx_top_routes", "approx_dataset_summary", "route_load_factor",
     "carrier_entry_exit_by_year", "delivery_lag_by_month", "revenue_passenger_km_by_carrier",
-    "revised_share_by_carrier",
+    "revised_share_by_carrier", "city_pair_seasonality",
 ]
 
 
