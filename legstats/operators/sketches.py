@@ -40,7 +40,12 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], columns: Sequence[str]
 
 
 def approx_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, quantiles: Sequence[float], names: Sequence[str], accuracy: int = 10000
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = 10000,
 ) -> DataFrame:
     """Approximate quantiles of ``value`` per group; each result is a value
     of the group.  Rank error is at most ``1 / accuracy`` of the group size."""

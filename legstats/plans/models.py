@@ -93,7 +93,8 @@ def _with_route_scope(legs: DataFrame, aerodromes: DataFrame) -> DataFrame:
     unknown = F.lit("(unknown)")
 
     def side(country: str) -> F.Column:
-        return F.when(F.col(country).isNull(), unknown).when(F.col(country) == S.HOME_COUNTRY, "home").otherwise("abroad")
+        c = F.col(country)
+        return F.when(c.isNull(), unknown).when(c == S.HOME_COUNTRY, "home").otherwise("abroad")
 
     return (
         joined.withColumn("_scope", F.concat_ws("-", side("_o_country"), side("_d_country")))
@@ -116,7 +117,8 @@ def nature_classifier(legs: DataFrame, aerodromes: DataFrame, smoothing: float =
     """
     features = [S.CARRIER, S.ORIGIN, S.DESTINATION, "_o_country", "_d_country", "_scope"]
     # Missing codes are a category of their own.
-    prepared = _with_route_scope(nature_labels(legs), aerodromes).fillna("(none)", subset=[S.CARRIER, S.ORIGIN, S.DESTINATION])
+    scoped = _with_route_scope(nature_labels(legs), aerodromes)
+    prepared = scoped.fillna("(none)", subset=[S.CARRIER, S.ORIGIN, S.DESTINATION])
     # One indexer fits all feature columns in a single pass.
     indexer = StringIndexer(
         inputCols=features, outputCols=[f"{c}_idx" for c in features], handleInvalid="keep"

@@ -266,7 +266,8 @@ def year_month_series(legs: DataFrame, first_year: int = 2018, last_year: int =
     """Passengers per (year, month) for the pandemic comparison window.  Legs
     without a month are left out; gaps are not filled."""
     window = keep_range(legs, S.YEAR, first_year, last_year).where(F.col(S.MONTH).isNotNull())
-    totals = totals_by(window, [S.YEAR, S.MONTH], S.PASSENGERS, "total_passengers", names={S.YEAR: "year", S.MONTH: "month"})
+    names = {S.YEAR: "year", S.MONTH: "month"}
+    totals = totals_by(window, [S.YEAR, S.MONTH], S.PASSENGERS, "total_passengers", names=names)
     return totals.orderBy("year", "month")
 
 
