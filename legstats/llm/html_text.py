@@ -17,7 +17,6 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -103,26 +102,32 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def common_lines(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which of ``own`` are in a longest common subsequence with ``other``."""
-    shared = np.zeros(len(own), bool)
-    if not len(own) or not len(other):
-        return shared
-    lengths = np.zeros((len(own) + 1, len(other) + 1), np.int32)
-    for i in range(len(own) - 1, -1, -1):
-        # Along a row, the best length is the running maximum of matches and the row below.
-        best = np.maximum(lengths[i + 1, :-1], np.where(other == own[i], lengths[i + 1, 1:] + 1, 0))
-        lengths[i, :-1] = np.maximum.accumulate(best[::-1])[::-1]
-    i = j = 0
-    while i < len(own) and j < len(other):
-        if own[i] == other[j]:
-            shared[i] = True
-            i, j = i + 1, j + 1
-        elif lengths[i + 1, j] >= lengths[i, j + 1]:
-            i += 1
+def common_lines(own: list[int], other: list[int]) -> list[int]:
+    """The lines of a longest common subsequence.
+
+    Row i of the usual table is one integer: bit j is clear where the longest
+    subsequence of ``own[:i]`` grows with line j of ``other``.
+    """
+    places: dict[int, int] = {}
+    for j, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << j
+    row = full = (1 << len(other)) - 1
+    rows = [row]
+    for line in own:
+        match = row & places.get(line, 0)
+        row = (row + match | row - match) & full
+        rows.append(row)
+    shared = []
+    i, j = len(own), len(other)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+        elif not rows[i - 1] >> (j - 1) & 1:
+            i -= 1
         else:
-            j += 1
-    return shared
+            i, j = i - 1, j - 1
+            shared.append(own[i])
+    return shared[::-1]
 
 
 def _hash(line: str) -> int:
@@ -199,10 +204,8 @@ def template_lines(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = []
-            for own, other in zip(batch.column(1), batch.column(2), strict=True):
-                own = np.array(own.as_py(), np.int64)
-                shared.append(own[common_lines(own, np.array(other.as_py(), np.int64))].tolist())
+            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            shared = [common_lines(own, other) for own, other in pairs]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(shared, pa.list_(pa.int64()))], ["page_id", "template"]
             )
