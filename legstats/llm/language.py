@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: N-grams in a profile, of languages and of documents.
 PROFILE = 300
+#: Characters whose n-grams are counted at once.
+AT_ONCE = 1 << 20
 #: The language of texts without any letter.
 UNDETERMINED = "und"
 
@@ -30,22 +32,39 @@ def _letter_table() -> np.ndarray:
     return _letters[0]
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """All 1- to 3-grams of the lower-cased letters of ``text`` as numbers of 21
-    bits a letter; a run of other characters is one space, which is 0."""
-    points = np.frombuffer((" " + (text or "").lower() + " ").encode("utf-32-le", "replace"), np.uint32)
+def _letters_of(text: str) -> np.ndarray:
+    """The letters of ``text``, with one 0 for each run of other characters."""
+    points = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), np.uint32)
     letters = _letter_table()[points]
-    letters = letters[np.concatenate(([True], (letters[1:] | letters[:-1]) != 0))]
-    if len(letters) < 3:
-        return letters[:0]
-    two = letters[:-1] | letters[1:] << np.uint64(21)
-    three = two[:-1] | letters[2:] << np.uint64(42)
-    return np.concatenate((letters[letters > 0], two, three))
+    return letters[np.concatenate(([True], (letters[1:] | letters[:-1]) != 0))]
 
 
-def most_frequent(grams: np.ndarray) -> np.ndarray:
+def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``values`` in order, with the sums of their ``counts``."""
+    order = np.argsort(values)
+    values = values[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+    return values[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The 1- to 3-grams of the letters of ``text`` and how often each occurs.
+
+    An n-gram is a number with 21 bits a letter; a letter of 0 is a word's edge.
+    """
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    text = text or ""
+    for at in range(0, len(text), AT_ONCE):
+        letters = _letters_of(text[at : at + AT_ONCE])
+        if len(letters) > 2:
+            two = letters[:-1] | letters[1:] << np.uint64(21)
+            three = two[:-1] | letters[2:] << np.uint64(42)
+            found.append(np.unique(np.concatenate((letters[letters > 0], two, three)), return_counts=True))
+    return found[-1] if len(found) < 3 else counted(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def most_frequent(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ``PROFILE`` most frequent n-grams in order; ties by the n-gram."""
-    values, counts = np.unique(grams, return_counts=True)
     if len(values) > PROFILE:
         least = np.partition(counts, len(counts) - PROFILE)[len(counts) - PROFILE]
         values, counts = values[counts >= least], counts[counts >= least]
@@ -58,17 +77,19 @@ def language_profiles(examples: DataFrame) -> dict[str, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = defaultdict(list)
-            for text, lang in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                grams[lang].append(ngrams(text.as_py()))
-            for lang, own in grams.items():
-                values, counts = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts)],
-                    ["lang", "gram", "n"],
-                )
-
-    counted = (
+            for texts in range(0, batch.num_rows, 500):
+                part = batch.slice(texts, 500)
+                grams = defaultdict(list)
+                for text, lang in zip(part.column(0), part.column(1).to_pylist(), strict=True):
+                    grams[lang].append(ngrams(text.as_py()))
+                for lang, own in grams.items():
+                    values, counts = counted(*map(np.concatenate, zip(*own, strict=True)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts)],
+                        ["lang", "gram", "n"],
+                    )
+
+    totals = (
         examples.where(F.col("lang").isNotNull())
         .select("text", "lang")
         .mapInArrow(count, "lang string, gram long, n long")
@@ -76,7 +97,7 @@ def language_profiles(examples: DataFrame) -> dict[str, np.ndarray]:
         .agg(F.sum("n").alias("n"))
     )
     best = F.slice(F.sort_array(F.collect_list(F.struct("rarity", "gram"))), 1, PROFILE)
-    ranked = counted.select("lang", "gram", (-F.col("n")).alias("rarity"), F.pmod(F.col("gram"), F.lit(64)).alias("part"))
+    ranked = totals.select("lang", "gram", (-F.col("n")).alias("rarity"), F.pmod(F.col("gram"), F.lit(64)).alias("part"))
     parts = ranked.groupBy("lang", "part").agg(best.alias("top")).select("lang", F.inline("top"))
     rows = parts.groupBy("lang").agg(best.getField("gram").alias("grams")).orderBy("lang").collect()
     return {row["lang"]: np.array(row["grams"], np.int64).view(np.uint64) for row in rows}
@@ -96,7 +117,7 @@ class Profiles:
     def closest(self, text: str | None) -> tuple[str, float]:
         """The language and 1 minus its share of the largest distance possible;
         ties go to the first language in alphabetical order."""
-        own = most_frequent(ngrams(text))
+        own = most_frequent(*ngrams(text))
         if not len(own) or not self.langs:
             return UNDETERMINED, 0.0
         at = np.searchsorted(self.grams, own)

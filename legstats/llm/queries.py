@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legstats.llm import exact_dedup, html_text, language, packing, simhash, topk
+from legstats.llm import exact_dedup, html_text, language, packing, pieces, quality, repeats, simhash, topk
 from legstats.llm.tables import documents
 from legstats.sources.tables import read_table
 
@@ -41,3 +41,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.page_texts(read_table(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones."""
+    return repeats.repeat_report(documents(spark, root))
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's piece ids, and the text decoded from them."""
+    return pieces.decoded(pieces.encoded(documents(spark, root)))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality and whether it is good enough to keep."""
+    return quality.document_quality(documents(spark, root))
