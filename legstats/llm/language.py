@@ -25,18 +25,18 @@ _letters: list[np.ndarray] = []
 
 
 def _letter_table() -> np.ndarray:
-    """For every code point: itself if it is a letter, else 0."""
+    """For every code point: itself if it is a letter, else 1."""
     if not _letters:
         points = range(0x110000)
-        _letters.append(np.fromiter((p if chr(p).isalpha() else 0 for p in points), np.uint64, len(points)))
+        _letters.append(np.fromiter((p if chr(p).isalpha() else 1 for p in points), np.uint64, len(points)))
     return _letters[0]
 
 
 def _letters_of(text: str) -> np.ndarray:
-    """The letters of ``text``, with one 0 for each run of other characters."""
+    """The letters of ``text``, with one 1 for each run of other characters."""
     points = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), np.uint32)
     letters = _letter_table()[points]
-    return letters[np.concatenate(([True], (letters[1:] | letters[:-1]) != 0))]
+    return letters[np.concatenate(([True], (letters[1:] > 1) | (letters[:-1] > 1)))]
 
 
 def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +50,7 @@ def counted(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The 1- to 3-grams of the letters of ``text`` and how often each occurs.
 
-    An n-gram is a number with 21 bits a letter; a letter of 0 is a word's edge.
+    An n-gram is a number with 21 bits a letter; a letter of 1 is a word's edge.
     """
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     text = text or ""
@@ -59,7 +59,7 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if len(letters) > 2:
             two = letters[:-1] | letters[1:] << np.uint64(21)
             three = two[:-1] | letters[2:] << np.uint64(42)
-            found.append(np.unique(np.concatenate((letters[letters > 0], two, three)), return_counts=True))
+            found.append(np.unique(np.concatenate((letters[letters > 1], two, three)), return_counts=True))
     return found[-1] if len(found) < 3 else counted(*map(np.concatenate, zip(*found, strict=True)))
 
 

@@ -16,8 +16,9 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legstats.llm.tables import stored
@@ -190,6 +191,23 @@ def trained(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray |
     return fitted(np.stack([np.frombuffer(row["features"], np.float32) for row in sample]), np.array([row["good"] for row in sample]))
 
 
+def _scored(docs: DataFrame) -> Column:
+    """The chance that a document of ``docs`` is good, as a column of its text."""
+    weights = trained(docs)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        scores = []
+        for text in texts:
+            text = (text or "").strip()
+            known = text and weights is not None
+            odds = measured(text)[1] @ weights[:-1] + weights[-1] if known else -np.inf
+            scores.append(1 / (1 + np.exp(-np.clip(odds, -30, 30))) if known else 0.0)
+        return pd.Series(scores, dtype=float)
+
+    return score(F.col("text"))
+
+
 def document_quality(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, quality, kept)`` for every row of ``docs``.
 
@@ -197,24 +215,10 @@ def document_quality(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     from ``threshold`` on are kept.  A null, empty or blank text has quality 0.
     An empty table gives an empty result; other columns are ignored.
     """
-    weights = trained(docs)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                text = (text.as_py() or "").strip()
-                if not text or weights is None:
-                    scores.append(0.0)
-                else:
-                    scores.append(float(1 / (1 + np.exp(-np.clip(measured(text)[1] @ weights[:-1] + weights[-1], -30, 30)))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "quality"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, quality double").withColumn("kept", F.col("quality") >= threshold)
+    scored = docs.select("doc_id", _scored(docs).alias("quality"))
+    return scored.withColumn("kept", F.col("quality") >= threshold)
 
 
-def drop_poor(docs: DataFrame) -> DataFrame:
+def drop_poor(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that the scorer rejects."""
-    poor = document_quality(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(stored(poor, "poor_documents"), "doc_id", "left_anti").select(docs.columns)
+    return docs.where(_scored(docs) >= threshold)

@@ -337,10 +337,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     cut = _with_spans(docs).where(F.col("spans").isNotNull()).mapInArrow(run, "doc_id long, text string")
-    cut = cut.select("doc_id", F.col("text").alias("left"))
-    columns = {"text": F.coalesce("left", "text"), "n_chars": F.length(F.coalesce("left", "text")).cast("long")}
+    left = F.coalesce("cut.text", "docs.text")
+    columns = {"text": left, "n_chars": F.length(left).cast("long")}
     return (
-        docs.join(cut, "doc_id", "left")
-        .where(F.col("left").isNull() | (F.col("left") != ""))
-        .select(*(columns[c].alias(c) if c in columns else c for c in docs.columns))
+        docs.alias("docs")
+        .join(cut.alias("cut"), F.col("docs.doc_id") == F.col("cut.doc_id"), "left")
+        .where(F.col("cut.text").isNull() | (F.col("cut.text") != ""))
+        .select(*(columns.get(c, F.col(f"docs.{c}")).alias(c) for c in docs.columns))
     )
