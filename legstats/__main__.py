@@ -3,6 +3,11 @@
     python -m legstats top_carriers s3a://bucket/flight-legs s3a://bucket/out/top_carriers
     python -m legstats --list
 
+or the whole batch job, from delivered CSV files to a stored table of cleaned legs
+and the traffic report:
+
+    python -m legstats etl s3a://bucket/deliveries s3a://bucket/legs --fraction 1.0
+
 The session comes from the environment (``spark-submit`` settings, or
 local mode when run directly).  The result is written as Parquet (or CSV
 with ``--format csv``) to an output path that must not exist yet; the
@@ -18,6 +23,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from legstats import jobs
+from legstats.pipeline import run_etl
+from legstats.sources.csv_tree import DELIVERY_ENCODING, DELIVERY_SEPARATOR
 
 
 def available_jobs() -> dict:
@@ -37,7 +44,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables", nargs="?", help="folder holding flight_legs.parquet and the other tables")
     parser.add_argument("output", nargs="?", help="new folder for the result")
-    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of a job's result")
+    etl = parser.add_argument_group("etl")
+    etl.add_argument("--source-format", choices=["csv", "parquet"], default="csv")
+    etl.add_argument("--fraction", type=float, default=0.02, help="share of the raw legs to sample")
+    etl.add_argument("--encoding", default=DELIVERY_ENCODING)
+    etl.add_argument("--separator", default=DELIVERY_SEPARATOR)
+    etl.add_argument("--timestamp-format")
+    etl.add_argument("--overwrite", action="store_true", help="replace an existing output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -46,6 +60,22 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.tables and args.output):
         parser.error("job, tables and output are required")
+    if args.job == "etl":
+        report = run_etl(
+            SparkSession.builder.appName("legstats-etl").getOrCreate(),
+            args.tables,
+            args.output,
+            fraction=args.fraction,
+            source_format=args.source_format,
+            mode="overwrite" if args.overwrite else "errorifexists",
+            encoding=args.encoding,
+            sep=args.separator,
+            timestamp_format=args.timestamp_format,
+        )
+        for name, table in report.items():
+            print(name)
+            table.show()
+        return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"legstats-{args.job}").getOrCreate()

@@ -30,6 +30,7 @@ from legstats.plans import (
     traffic,
     trends,
 )
+from legstats.sources import leg_table
 from legstats.sources.store import ETL_MAX_FILES
 from legstats.sources.tables import (
     fresh_dir,
@@ -281,7 +282,12 @@ def nature_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_leg_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return revisions.apply_leg_revisions(read_legs(spark, root), read_revisions(spark, root))
+    """The legs stored as a table, all revisions merged into it, and the table
+    read back."""
+    table = fresh_dir(spark, "apply_leg_revisions")
+    leg_table.create_leg_table(read_legs(spark, root), table)
+    leg_table.merge_revisions(read_revisions(spark, root), table, version=1)
+    return leg_table.current_legs(spark, table)
 
 
 def legs_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -328,14 +334,14 @@ def clean_legs_etl(spark: SparkSession, root: str) -> DataFrame:
     fresh folder of the shared folder; returns the stored table."""
     raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
     output = fresh_dir(spark, "clean_legs_etl")
-    return pipeline.clean_and_store(raw, output, fraction=1.0, max_files=ETL_MAX_FILES).table
+    return pipeline.clean_and_store(raw, output, fraction=1.0, max_files=ETL_MAX_FILES, mode="overwrite").table
 
 
 def sampled_clean_etl(spark: SparkSession, root: str) -> DataFrame:
     """2% Bernoulli sample (seed 42) of the raw legs, cleaned and stored."""
     raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
     output = fresh_dir(spark, "sampled_clean_etl")
-    return pipeline.clean_and_store(raw, output, fraction=0.02, seed=42, max_files=ETL_MAX_FILES).table
+    return pipeline.clean_and_store(raw, output, fraction=0.02, max_files=ETL_MAX_FILES, mode="overwrite").table
 
 
 def _bundle(results: dict[str, DataFrame]) -> DataFrame:
@@ -347,7 +353,7 @@ def _bundle(results: dict[str, DataFrame]) -> DataFrame:
         df.select(
             F.lit(name).alias("analysis"),
             F.monotonically_increasing_id().alias("position"),
-            F.to_json(F.struct(*df.columns)).alias("row"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
         )
         for name, df in results.items()
     ]
@@ -370,8 +376,8 @@ def load_or_build_legs(spark: SparkSession, root: str) -> DataFrame:
     returns the second call's table, read from the store alone."""
     output = fresh_dir(spark, "load_or_build_legs")
     source = table_path(root, S.LEGS_TABLE)
-    pipeline.load_or_build_legs(spark, source, output, max_files=ETL_MAX_FILES)
-    return pipeline.load_or_build_legs(spark, source, output, max_files=ETL_MAX_FILES)
+    pipeline.load_or_build_legs(spark, source, output)
+    return pipeline.load_or_build_legs(spark, source, output)
 
 
 def chart_report(spark: SparkSession, root: str) -> DataFrame:
@@ -439,3 +445,15 @@ def revised_share_by_carrier(spark: SparkSession, root: str) -> DataFrame:
 
 def city_pair_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return network.city_pair_seasonality(cleaned_legs(spark, root))
+
+
+def airport_connectivity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return network.airport_connectivity_by_year(cleaned_legs(spark, root))
+
+
+def cargo_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cargo_share_by_year(cleaned_legs(spark, root))
+
+
+def airport_peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    return operations.airport_peak_hour(cleaned_legs(spark, root))

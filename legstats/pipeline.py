@@ -9,18 +9,20 @@ they cost no extra pass over the data.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from legstats import schema as S
 from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.plans import quality, traffic
 from legstats.plans.sql import CLEAN_LEGS_CTE
 from legstats.sources import incremental, store
 from legstats.sources.csv_tree import read_csv_tree
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class StoredResult:
@@ -31,16 +33,18 @@ class StoredResult:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def read_raw_legs(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
-    """Raw legs from a Parquet dataset or a CSV delivery tree, with the leg
-    schema (never inferred).  No data files raises ``FileNotFoundError``."""
+def read_raw_legs(spark: SparkSession, source: str, source_format: str = "parquet", **csv_options) -> DataFrame:
+    """Raw legs from a Parquet dataset or a CSV delivery tree, with every
+    column that was delivered.  ``csv_options`` (schema, encoding, sep,
+    timestamp_format, multi_line) go to :func:`read_csv_tree`.  No data files
+    raises ``FileNotFoundError``."""
     if source_format == "csv":
-        return read_csv_tree(spark, source)
+        return read_csv_tree(spark, source, **{"schema": None, **csv_options})
     try:
-        df = spark.read.schema(S.LEG_SCHEMA).parquet(source)
+        df = spark.read.parquet(source)
         files = df.inputFiles()
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise FileNotFoundError(f"no leg data under {source}") from exc
         raise
     if not files:
@@ -66,6 +70,7 @@ def clean_and_store(
     cleaned = clean_legs(sampled).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     store.write_dataset(cleaned, output, max_files=max_files, mode=mode)
     counts = {"input_rows": int(sampled_obs.get["rows"]), "kept_rows": int(kept_obs.get["rows"])}
+    log.info("%s: %s", output, counts)
     return StoredResult(store.read_dataset(spark, output), output, counts)
 
 
@@ -78,11 +83,13 @@ def run_etl(
     source_format: str = "csv",
     max_files: int | None = None,
     mode: str = "errorifexists",
+    **csv_options,
 ) -> dict[str, DataFrame]:
     """The whole batch job: read the delivered legs, sample, clean, store,
     and return the traffic report computed from the stored dataset.
-    ``mode='overwrite'`` replaces an existing output."""
-    raw = read_raw_legs(spark, source, source_format)
+    ``mode='overwrite'`` replaces an existing output; ``csv_options`` are those
+    of :func:`read_raw_legs`."""
+    raw = read_raw_legs(spark, source, source_format, **csv_options)
     stored = clean_and_store(raw, output, fraction, seed, max_files, mode)
     return traffic.report(stored.table)
 
@@ -140,6 +147,7 @@ def quarantine(raw: DataFrame, output: str) -> StoredResult:
     store.write_dataset(flagged.where(F.size("reasons") == 0).drop("reasons"), valid_path)
     store.write_dataset(quality.quarantined_legs(raw), bad_path)
     counts = {name: int(observed.get[name]) for name in rules}
+    log.info("%s: %s", bad_path, counts)
     return StoredResult(store.read_dataset(spark, bad_path), bad_path, counts)
 
 

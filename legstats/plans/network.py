@@ -387,3 +387,23 @@ t AS (SELECT *, sum(p) OVER (PARTITION BY airport_a, airport_b) AS pair_p FROM m
 SELECT airport_a, airport_b, month, CAST(p AS BIGINT) AS total_passengers,
        {percent_sql('p', 'pair_p')} AS month_share_pct
 FROM t ORDER BY 1, 2, 3"""
+
+
+def airport_connectivity_by_year(legs: DataFrame) -> DataFrame:
+    """Per year and departure airport, the different nonstop destinations and the
+    passengers flown to them.  Legs that return to their origin, or lack an
+    airport, don't count."""
+    routes = (
+        legs.where(F.col(S.ORIGIN) != F.col(S.DESTINATION))
+        .groupBy(F.col(S.YEAR).alias("year"), F.col(S.ORIGIN).alias("airport"), S.DESTINATION)
+        .agg(F.sum(S.PASSENGERS).alias("passengers"))
+    )
+    return routes.groupBy("year", "airport").agg(
+        F.count(F.lit(1)).alias("destinations"), F.sum("passengers").alias("total_passengers")
+    )
+
+
+AIRPORT_CONNECTIVITY_BY_YEAR_SQL = f"""WITH {CLEAN_LEGS_CTE}
+SELECT nr_ano_referencia AS year, sg_icao_origem AS airport, count(DISTINCT sg_icao_destino) AS destinations,
+       CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passengers
+FROM clean WHERE sg_icao_origem <> sg_icao_destino GROUP BY 1, 2"""

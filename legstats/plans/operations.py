@@ -121,3 +121,48 @@ t AS (SELECT nr_ano_referencia AS year, sg_empresa_icao AS carrier,
         AND NOT isnan(km_distancia) GROUP BY 1, 2)
 SELECT *, CASE WHEN ask <> 0 THEN rpk * 100.0 / ask END AS load_factor_pct FROM t
 ORDER BY year, rpk DESC, carrier ASC NULLS LAST"""
+
+
+def airport_peak_hour(legs: DataFrame) -> DataFrame:
+    """Per UTC year and airport, the clock hour with the most take-offs and
+    landings (ties: the earliest), its movements and the year's.  Copies of a leg
+    count once; a movement without airport or time is left out."""
+    movement = F.explode(
+        F.array(
+            F.struct(F.col(S.ORIGIN).alias("airport"), F.col(S.DEPARTED).alias("at")),
+            F.struct(F.col(S.DESTINATION).alias("airport"), F.col(S.ARRIVED).alias("at")),
+        )
+    )
+    once = legs.select(S.ID, S.ORIGIN, S.DESTINATION, S.DEPARTED, S.ARRIVED).dropDuplicates([S.ID])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("m.at") / 3600) * 3600)
+    by_hour = (
+        once.select(movement.alias("m"))
+        .where(F.col("m.airport").isNotNull() & F.col("m.at").isNotNull())
+        .groupBy(F.col("m.airport").alias("airport"), hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("movements"))
+    )
+    year = F.year(F.to_utc_timestamp("hour", F.current_timezone()))
+    busiest = F.min(F.struct((-F.col("movements")).alias("fewer"), "hour"))
+    return (
+        by_hour.groupBy(year.alias("year"), "airport")
+        .agg(busiest.alias("peak"), F.sum("movements").alias("total_movements"))
+        .select(
+            "year",
+            "airport",
+            F.col("peak.hour").alias("peak_hour"),
+            (-F.col("peak.fewer")).alias("peak_movements"),
+            "total_movements",
+        )
+    )
+
+
+AIRPORT_PEAK_HOUR_SQL = """WITH legs AS (SELECT DISTINCT * FROM flight_legs WHERE cd_di IN ('0', '2')),
+m AS (SELECT sg_icao_origem AS airport, dt_partida_real AS at FROM legs
+      UNION ALL SELECT sg_icao_destino, dt_chegada_real FROM legs),
+h AS (SELECT airport, date_trunc('hour', at) AS hour, count(*) AS movements FROM m
+      WHERE airport IS NOT NULL AND at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT CAST(year(hour) AS INTEGER) AS year, *, row_number() OVER (
+          PARTITION BY airport, year(hour) ORDER BY movements DESC, hour) AS place,
+          sum(movements) OVER (PARTITION BY airport, year(hour)) AS total FROM h)
+SELECT year, airport, hour AS peak_hour, movements AS peak_movements, CAST(total AS BIGINT) AS total_movements
+FROM r WHERE place = 1"""

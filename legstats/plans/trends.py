@@ -331,3 +331,22 @@ SELECT carrier, year, month, CAST(p AS BIGINT) AS total_passengers,
        coalesce(abs(CASE WHEN sd <> 0 THEN (p - mu) / sd END) > 3, false) AS is_anomaly
 FROM s WHERE n >= 12 ORDER BY 1, 2, 3"""
 
+
+
+def cargo_share_by_year(legs: DataFrame) -> DataFrame:
+    """Each carrier's paid cargo per year and its percentage of the year's; null
+    years and carriers are groups of their own."""
+    cargo = legs.groupBy(F.col(S.YEAR).alias("year"), F.col(S.CARRIER).alias("carrier")).agg(
+        F.sum(S.CARGO).alias("total_cargo_kg")
+    )
+    of_year = F.sum("total_cargo_kg").over(Window.partitionBy("year"))
+    share = F.when(of_year != 0, F.round(100 * F.col("total_cargo_kg") / of_year, 2))
+    return cargo.withColumn("cargo_share_pct", share)
+
+
+CARGO_SHARE_BY_YEAR_SQL = f"""WITH {CLEAN_LEGS_CTE},
+t AS (SELECT nr_ano_referencia AS year, sg_empresa_icao AS carrier, sum(kg_carga_paga) AS total_cargo_kg
+      FROM clean GROUP BY 1, 2),
+y AS (SELECT year, sum(total_cargo_kg) AS cargo FROM t GROUP BY 1)
+SELECT t.*, CASE WHEN cargo <> 0 THEN round(100 * total_cargo_kg / cargo, 2) END AS cargo_share_pct
+FROM t JOIN y ON t.year IS NOT DISTINCT FROM y.year"""

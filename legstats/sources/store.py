@@ -33,26 +33,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the completion marker of the dataset at ``path``; overwriting only
+    some partitions leaves none."""
+    marker, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(marker, True).close()
+
+
 # File cap of the cleaning ETL jobs' stored output (at most 8 Parquet files).
 ETL_MAX_FILES = 8
 
 
 def limit_files(df: DataFrame, max_files: int | None) -> DataFrame:
-    """At most ``max_files`` output partitions (no cap when None).
-
-    Merging a few partitions is done without a shuffle (``coalesce``); when
-    the input has many more partitions than files, a shuffle
-    (``repartition``) keeps the upstream scan and filter fully parallel
-    instead of squeezing them into ``max_files`` tasks.
-    """
-    if max_files is None:
-        return df
-    current = df.rdd.getNumPartitions()
-    if current <= max_files:
-        return df
-    if current <= 4 * max_files:
-        return df.coalesce(max_files)
-    return df.repartition(max_files)
+    """``df`` in ``max_files`` output partitions (as it is when None).  The
+    shuffle keeps the scan and filter before it fully parallel."""
+    return df if max_files is None else df.repartition(max_files)
 
 
 def write_dataset(
@@ -112,18 +107,20 @@ def write_partitioned(
     partitions it carries and leaves all others untouched (dynamic partition
     overwrite).  Null and invalid key values get partitions of their own.
 
-    There is no shuffle: each task sorts its rows by the partition keys and
-    writes one file per folder it touches, so a month holding a third of the
-    data is still written by many tasks in parallel."""
+    Rows are gathered by partition first, so the number of files follows the
+    data and not tasks times months; a month with very many rows is still
+    split over several tasks.  The completion marker is written last."""
     try:
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*by)
             .parquet(path)
         )
     except Exception as exc:
         raise RuntimeError(f"writing partitioned Parquet to {path} failed: {exc}") from exc
+    mark_complete(df.sparkSession, path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType = S.LEG_SCHEMA) -> DataFrame:

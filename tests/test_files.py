@@ -221,3 +221,37 @@ def test_batch_etl_from_csv_tree_to_report(spark, folder):
     assert list(report) == list(expected)
     for name in report:
         assert_same_rows(report[name].toPandas(), expected[name].toPandas(), ordered=True)
+
+
+@pytest.mark.parametrize("source_format", ["csv", "parquet"])
+def test_etl_keeps_every_delivered_column(spark, scratch, source_format):
+    """Invented legs with two columns that the library doesn't know."""
+    from legstats.pipeline import run_etl
+
+    source, output = os.path.join(scratch, f"wide-{source_format}"), os.path.join(scratch, f"wide-{source_format}-legs")
+    rows = [(1, "0", 5, "a", "x y"), (2, "7", 6, "b", None), (3, "2", None, None, "z")]
+    legs = spark.createDataFrame(rows, "id_basica long, cd_di string, nr_passag_pagos long, extra string, other string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.LEG_SCHEMA if f.name not in legs.columns]
+    legs = legs.select("*", *missing)
+    if source_format == "csv":
+        legs.coalesce(1).write.option("header", "true").csv(source)
+    else:
+        legs.write.parquet(source)
+    report = run_etl(spark, source, output, fraction=1.0, source_format=source_format)
+    assert report
+    stored = spark.read.parquet(output)
+    assert stored.columns == legs.columns
+    found = stored.select("id_basica", "cd_di", "nr_passag_pagos", "extra", "other").orderBy("id_basica").collect()
+    assert [tuple(r) for r in found] == [(1, "0", 5, "a", "x y"), (3, "2", 0, None, "z")]
+
+
+def test_partitioned_store_has_few_files_and_a_marker(spark, scratch, sf001):
+    from legstats.pipeline import store_partitioned
+    from legstats.sources.tables import read_legs
+
+    path = os.path.join(scratch, "few-files")
+    legs = read_legs(spark, sf001).repartition(16)
+    store_partitioned(spark, legs, path)
+    months = legs.select(S.YEAR, S.MONTH).distinct().count()
+    assert len(spark.read.parquet(path).inputFiles()) == months
+    assert os.path.exists(os.path.join(path, "_SUCCESS"))
