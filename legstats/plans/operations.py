@@ -157,10 +157,10 @@ def airport_peak_hour(legs: DataFrame) -> DataFrame:
 
 
 AIRPORT_PEAK_HOUR_SQL = """WITH legs AS (SELECT DISTINCT * FROM flight_legs WHERE cd_di IN ('0', '2')),
-m AS (SELECT sg_icao_origem AS airport, dt_partida_real AS at FROM legs
+m AS (SELECT sg_icao_origem AS airport, dt_partida_real AS moved FROM legs
       UNION ALL SELECT sg_icao_destino, dt_chegada_real FROM legs),
-h AS (SELECT airport, date_trunc('hour', at) AS hour, count(*) AS movements FROM m
-      WHERE airport IS NOT NULL AND at IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT airport, date_trunc('hour', moved) AS hour, count(*) AS movements FROM m
+      WHERE airport IS NOT NULL AND moved IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT CAST(year(hour) AS INTEGER) AS year, *, row_number() OVER (
           PARTITION BY airport, year(hour) ORDER BY movements DESC, hour) AS place,
           sum(movements) OVER (PARTITION BY airport, year(hour)) AS total FROM h)
