@@ -128,6 +128,13 @@ _BIN_ARROW = pa.schema(
 )
 
 
+def _dealt(bins: DataFrame, tasks: int) -> DataFrame:
+    """``bins`` dealt out to ``tasks`` in order of size, so that every task gets
+    large and small ones alike and few of its sequences stay underfull."""
+    turn = (F.monotonically_increasing_id() % tasks).cast("int")
+    return bins.sortWithinPartitions("fill").withColumn("turn", turn).repartitionById(tasks, "turn").drop("turn")
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their places in sequences
     of at most ``capacity`` tokens, without gaps."""
@@ -137,7 +144,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     done, waiting, tasks = bins.where(~F.col("open")), bins.where("open"), 0
     while tasks != 1:
         tasks = max(1, -(-waiting.count() // TASK_ITEMS))
-        packed = stored(_packed(waiting.repartition(tasks), capacity), "packed")
+        packed = stored(_packed(_dealt(waiting, tasks), capacity), "packed")
         done = done.unionByName(packed if tasks == 1 else packed.where(~F.col("open")))
         waiting = packed.where("open")
     return (
