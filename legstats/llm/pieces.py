@@ -14,8 +14,8 @@ Decoding gives back exactly the text that was encoded.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,12 +32,18 @@ from legstats.llm.tokens import read_vocabulary
 CHUNK = 1 << 16
 #: Words remembered by one worker.
 REMEMBERED = 400_000
+#: Words from this length on are segmented in double precision and not remembered.
+LONG_WORD = 64
 #: How much lower than the lowest piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
 
 SPACE = "▁"  # stands for a space in pieces
 LITERAL = "\ud800"  # stands for that sign where a text itself has it; not a valid character
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Fields that, put after a serialised model, make the library look for the best
+# sum of scores (model type 1) and take words as they are spelt: no character map,
+# no space put before them, none removed or replaced.
+_BEST_SUM = b"\x12\x02\x18\x01" b"\x1a\x08\x12\x00\x18\x00\x20\x00\x28\x00"
 
 _vocabularies: dict[str, Vocabulary] = {}
 
@@ -56,6 +62,7 @@ class Vocabulary(dict):
         self.unknown = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
         self.text = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()}
         self.text |= {i: bytes([byte]) for byte, i in self.bytes.items()}
+        self._short_words = sentencepiece.SentencePieceProcessor(model_proto=model + _BEST_SUM)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("a piece spans two words; words can't be encoded apart")
 
@@ -83,16 +90,23 @@ class Vocabulary(dict):
                 raw = piece.replace(LITERAL, SPACE).encode("utf-8", "replace")
                 ids.extend(self.bytes[byte] for byte in reversed(raw))
             end = came[end]
-        found = np.array(ids[::-1], "<i4").tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = found
-        return found
+        return np.array(ids[::-1], "<i4").tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Remembers the ids of the short ones of ``words``, found in one call."""
+        short = {w for w in words if len(w) < LONG_WORD and LITERAL not in w}
+        new = [w for w in short if w not in self]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = list(short)
+        if new:
+            self.update(zip(new, (array("i", ids).tobytes() for ids in self._short_words.encode(new, num_threads=1)), strict=True))
 
     def encode(self, escaped: str) -> np.ndarray:
         """Ids of an escaped text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, _WORD.findall(escaped))), "<i4")
+        words = _WORD.findall(escaped)
+        self.learn(words)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text of ids, with the space that was put before the text."""

@@ -127,6 +127,18 @@ def test_segmentation_is_the_best_one():
         assert sum(score[i] for i in np.frombuffer(own[word], "<i4").tolist()) == highest(word)
 
 
+def test_remembered_words_score_as_much_as_those_segmented_alone():
+    own = pieces.Vocabulary(read_vocabulary(None, "piece_bpe_32k.model"))
+    score = {i: s for i, s in own.pieces.values()}
+    words = ["▁auxiliary", "▁▁▁x", "▁<s>", "▁<0x41>", "▁naïve\u0301", "▁\0a", "▁ﬁ①", "▁\U0010ffff漢字", "▁a\tb\n"]
+    own.learn(words)
+    for word in words:
+        assert word in own
+        known, alone = (np.frombuffer(ids, "<i4") for ids in (own[word], own.__missing__(word)))
+        assert sum(score.get(i, 0) for i in known.tolist()) == sum(score.get(i, 0) for i in alone.tolist())
+        assert own.decode(known) == own.decode(alone) == word.replace("▁", " ").encode()
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.packed_documents(empty).collect() == []
