@@ -58,9 +58,11 @@ def valid_month(month: Column | str) -> Column:
     return _col(month).between(1, 12)
 
 
-# White space trimmed from both ends of codes and texts: space, tab, line
-# feed, carriage return, form feed and vertical tab.
-WHITE_SPACE = " \t\n\r\f\v"
+# White space trimmed from both ends of codes and texts: the characters with
+# Unicode's White_Space property.
+WHITE_SPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -74,23 +76,14 @@ def normalize_code(code: Column | str) -> Column:
     return F.upper(clean_text(code))
 
 
-# Accented letters of the regulator's texts and their base letters, lower case.
-_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüç"
-_BASE = "aaaaaeeeeiiiiooooouuuuc"
-# Combining diacritical marks (U+0300 to U+036F), which decomposed text
-# carries after its base letters.
-_COMBINING_MARKS = "".join(chr(c) for c in range(0x300, 0x370))
-
-
 def normalize_nature(nature: Column | str) -> Column:
     """Canonical domestic/international value of a stated nature, else null.
 
-    White space is trimmed, case folded and accents removed whether they are
-    precomposed letters or combining marks, so every spelling of the two
-    natures maps to the canonical ``Doméstica`` or ``Internacional``.
+    White space is trimmed, and the comparison ignores case and accents in any
+    Unicode form, so every spelling of the two natures maps to the canonical
+    ``Doméstica`` or ``Internacional``.
     """
-    folded = F.lower(clean_text(nature))
-    plain = F.translate(F.translate(folded, _ACCENTED, _BASE), _COMBINING_MARKS, "")
+    plain = F.collate(clean_text(nature), "UNICODE_CI_AI")
     return (
         F.when(plain == "domestica", F.lit(S.DOMESTIC))
         .when(plain == "internacional", F.lit(S.INTERNATIONAL))
@@ -99,8 +92,8 @@ def normalize_nature(nature: Column | str) -> Column:
 
 def late_days(year: str = S.YEAR, month: str = S.MONTH, loaded: str = S.LOADED) -> Column:
     """Whole days from the end of the reference month (00:00 UTC on the first
-    day of the next month) to the load time, rounded down."""
-    month_start = F.make_timestamp(F.col(year), F.col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    day of the next month) to the load time, rounded down; null for an invalid month."""
+    month_start = F.try_make_timestamp(F.col(year), F.col(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     month_end = F.timestamp_add("MONTH", F.lit(1), month_start)
     seconds = F.unix_micros(F.col(loaded)) - F.unix_micros(month_end)
     return F.floor(seconds / F.lit(86_400_000_000)).cast("int")

@@ -420,7 +420,7 @@ def nature_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_clustering(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
-    return models.airport_clustering(cleaned_legs(spark, root), read_aerodromes(spark, root))
+    return models.airport_clustering(cleaned_legs(spark, root))
 
 
 def route_load_factor(spark: SparkSession, root: str) -> DataFrame:

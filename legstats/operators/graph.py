@@ -33,7 +33,7 @@ def pagerank(
     ``r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + D / N)`` where
     ``W(u)`` is u's outgoing weight and ``D`` the rank held by nodes without
     outgoing edges, spread evenly.  Iterates until the L1 change is below
-    ``tolerance``.
+    ``tolerance``, and raises ``RuntimeError`` if ``max_iterations`` don't suffice.
     """
     n = nodes.count()
     if n == 0:
@@ -64,8 +64,8 @@ def pagerank(
         change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = ranks.drop("_old")
         if change is None or change < tolerance:
-            break
-    return ranks.select(NODE, "rank")
+            return ranks.select(NODE, "rank")
+    raise RuntimeError(f"PageRank changed by {change} in iteration {max_iterations}; the tolerance is {tolerance}")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

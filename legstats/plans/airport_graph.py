@@ -1,7 +1,7 @@
 """The route network as a graph: airports are nodes, each cleaned leg with
-both ends known is a directed edge.  Legs are reduced to one weighted edge
-per directed airport pair in a single aggregation; the iterations of
-``legstats.operators.graph`` then run on that edge table."""
+both ends known is a directed edge.  One pass reduces the legs to a stored row
+per directed airport pair; nodes, edges and the iterations of
+``legstats.operators.graph`` read that table."""
 
 from __future__ import annotations
 
@@ -12,6 +12,17 @@ from legstats import schema as S
 from legstats.operators import graph as G
 
 
+def _pairs(legs: DataFrame) -> DataFrame:
+    """Legs per directed airport pair, null ends included, stored in the
+    checkpoint folder: ``(origin, destination, weight)``."""
+    return legs.groupBy(S.ORIGIN, S.DESTINATION).agg(F.count(F.lit(1)).alias(G.WEIGHT)).checkpoint(eager=True)
+
+
+def _weighted(legs: DataFrame) -> DataFrame:
+    """``legs`` with the number of legs that each row stands for."""
+    return legs if G.WEIGHT in legs.columns else legs.withColumn(G.WEIGHT, F.lit(1))
+
+
 def airport_nodes(legs: DataFrame) -> DataFrame:
     """Distinct non-null codes at either end of the legs: ``(node)``."""
     ends = legs.select(F.explode(F.array(S.ORIGIN, S.DESTINATION)).alias(G.NODE))
@@ -21,15 +32,16 @@ def airport_nodes(legs: DataFrame) -> DataFrame:
 def route_edges(legs: DataFrame) -> DataFrame:
     """``(src, dst, weight)``: legs per directed pair with both ends known,
     self-loops included."""
-    both = legs.where(F.col(S.ORIGIN).isNotNull() & F.col(S.DESTINATION).isNotNull())
+    both = _weighted(legs).where(F.col(S.ORIGIN).isNotNull() & F.col(S.DESTINATION).isNotNull())
     return both.groupBy(F.col(S.ORIGIN).alias(G.SRC), F.col(S.DESTINATION).alias(G.DST)).agg(
-        F.count(F.lit(1)).alias(G.WEIGHT)
+        F.sum(G.WEIGHT).alias(G.WEIGHT)
     )
 
 
 def airport_pagerank(legs: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """PageRank of every airport over routes weighted by leg counts."""
-    ranks = G.pagerank(airport_nodes(legs), route_edges(legs), tolerance=tolerance)
+    pairs = _pairs(legs)
+    ranks = G.pagerank(airport_nodes(pairs), route_edges(pairs), tolerance=tolerance)
     return ranks.select(F.col(G.NODE).alias("airport"), F.col("rank").alias("pagerank")).orderBy(
         F.col("pagerank").desc(), "airport"
     )
@@ -38,7 +50,8 @@ def airport_pagerank(legs: DataFrame, tolerance: float = 1e-10) -> DataFrame:
 def route_network_components(legs: DataFrame) -> DataFrame:
     """Connected groups of airports ignoring direction, each named by its
     smallest code, with its size."""
-    labels = G.connected_components(airport_nodes(legs), route_edges(legs))
+    pairs = _pairs(legs)
+    labels = G.connected_components(airport_nodes(pairs), route_edges(pairs))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (
         labels.join(sizes, "component")
@@ -50,8 +63,8 @@ def route_network_components(legs: DataFrame) -> DataFrame:
 def busiest_origin(legs: DataFrame) -> DataFrame:
     """One row ``(node)``: the origin with the most legs, ties to the smaller
     code (a top-1 over the per-origin counts)."""
-    counts = legs.where(F.col(S.ORIGIN).isNotNull()).groupBy(F.col(S.ORIGIN).alias(G.NODE)).agg(
-        F.count(F.lit(1)).alias("_legs")
+    counts = _weighted(legs).where(F.col(S.ORIGIN).isNotNull()).groupBy(F.col(S.ORIGIN).alias(G.NODE)).agg(
+        F.sum(G.WEIGHT).alias("_legs")
     )
     return counts.orderBy(F.col("_legs").desc(), F.col(G.NODE).asc()).limit(1).select(G.NODE)
 
@@ -59,7 +72,8 @@ def busiest_origin(legs: DataFrame) -> DataFrame:
 def hub_hop_distance(legs: DataFrame) -> DataFrame:
     """Fewest legs from the busiest departure airport to every reachable
     airport."""
-    hops = G.hop_distances(busiest_origin(legs), route_edges(legs))
+    pairs = _pairs(legs)
+    hops = G.hop_distances(busiest_origin(pairs), route_edges(pairs))
     return hops.select(F.col(G.NODE).alias("airport"), F.col("hops").cast("int").alias("hops")).orderBy(
         "hops", "airport"
     )

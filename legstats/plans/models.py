@@ -55,8 +55,9 @@ def monthly_traffic_forecast(legs: DataFrame, target_year: int = 2024, history_f
         .agg(F.median(F.col("passengers") / F.col("_year_total")).alias("_share"))
     )
     shares = shares.withColumn("_share", F.col("_share") / F.sum("_share").over(Window.partitionBy()))
-    base = years.where(F.col("year") == last_year).select(
-        (F.col("_year_total") * 12 / F.col("_months")).alias("_base")
+    # A global aggregate has its row also when the last year has no legs.
+    base = years.agg(
+        F.max(F.when(F.col("year") == last_year, F.col("_year_total") * 12 / F.col("_months"))).alias("_base")
     )
     calendar = legs.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
     forecast = (
@@ -148,20 +149,20 @@ def nature_classifier(legs: DataFrame, aerodromes: DataFrame, smoothing: float =
         S.ID,
         F.get(names, best).alias("predicted_nature"),
         F.array_max(probs).alias("probability"),
-    ).orderBy(S.ID)
+    )
 
 
-def airport_profiles(legs: DataFrame, aerodromes: DataFrame) -> DataFrame:
-    """Per listed aerodrome seen on the legs: traffic volume, seasonality
+def airport_profiles(legs: DataFrame) -> DataFrame:
+    """Per airport seen on the legs (codes trimmed and upper-cased): traffic volume, seasonality
     (coefficient of variation of its calendar-month passengers), domestic
     share of its leg ends (by stated nature) and share of cargo-only ends."""
     ends = legs.select(
-        F.explode(F.array(S.ORIGIN, S.DESTINATION)).alias("airport"),
+        F.explode(F.array(normalize_code(S.ORIGIN), normalize_code(S.DESTINATION))).alias("airport"),
         S.MONTH,
         S.PASSENGERS,
         S.CARGO,
         normalize_nature(S.NATURE).alias("_nature"),
-    ).join(aerodromes.select(F.col(S.AERODROME).alias("airport")), "airport", "left_semi")
+    ).where(F.col("airport").isNotNull())
     per_month = (
         ends.where(valid_month(S.MONTH)).groupBy("airport", S.MONTH).agg(F.sum(S.PASSENGERS).alias("_p"))
     )
@@ -176,14 +177,16 @@ def airport_profiles(legs: DataFrame, aerodromes: DataFrame) -> DataFrame:
     return totals.join(seasonality, "airport", "left").fillna(0.0, ["seasonality"])
 
 
-def airport_clustering(legs: DataFrame, aerodromes: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+def airport_clustering(legs: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Group airports by traffic profile with k-means on standardised
     features: ``(airport, cluster, volume, seasonality, domestic_share,
-    cargo_share)``."""
-    # One row per listed aerodrome: computed once and checkpointed, so the
+    cargo_share)``.  Without legs the result is empty."""
+    # One row per airport: computed once and checkpointed, so the
     # scaler, the k-means iterations and the output read it instead of the legs.
-    profiles = airport_profiles(legs, aerodromes).checkpoint(eager=True)
+    profiles = airport_profiles(legs).checkpoint(eager=True)
     columns = ["volume", "seasonality", "domestic_share", "cargo_share"]
+    if profiles.isEmpty():
+        return profiles.select("airport", F.lit(0).alias("cluster"), *columns)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=columns, outputCol="_raw"),

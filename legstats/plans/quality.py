@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from legstats import schema as S
 from legstats.functions import normalize_code, normalize_nature, valid_month, valid_year
+from legstats.functions.expressions import WHITE_SPACE
 from legstats.operators.cleaning import dedupe_records, is_kept_code, keyed_sample
 
 STAGE_COUNTS_SQL = """SELECT count(*) AS input_rows,
@@ -69,8 +70,12 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
         .alias("nan_count"),
         F.count("value").alias("distinct_values"),
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in raw.columns]), F.col("column_name"))
-    return profile.orderBy(order).select("column_name", "null_count", "nan_count", "distinct_values")
+    # Every column has its row, also when the table is empty.
+    names = raw.sparkSession.range(1).select(
+        F.posexplode(F.array(*[F.lit(c) for c in raw.columns])).alias("_position", "column_name")
+    )
+    counts = ["null_count", "nan_count", "distinct_values"]
+    return names.join(profile, "column_name", "left").fillna(0, counts).orderBy("_position").select("column_name", *counts)
 
 
 def data_quality_profile_sql(columns: list[str], floating: set[str]) -> str:
@@ -152,7 +157,7 @@ def quarantined_legs(raw: DataFrame) -> DataFrame:
     """One row per record that breaks at least one rule: ``(id_basica,
     reasons)``.  Only the id and reasons are shuffled to drop the copies."""
     flagged = with_reasons(raw).where(F.size("reasons") > 0).select(S.ID, "reasons")
-    return dedupe_records(flagged).orderBy(S.ID)
+    return dedupe_records(flagged)
 
 
 QUARANTINED_LEGS_SQL = """SELECT DISTINCT id_basica, list_sort(list_filter([
@@ -169,8 +174,7 @@ FROM flight_legs
 WHERE sg_empresa_icao IS NULL OR isnan(kg_carga_paga) OR kg_carga_paga < 0 OR cd_di IS NULL
    OR sg_icao_destino IS NULL OR nr_mes_referencia IS NULL OR nr_mes_referencia NOT BETWEEN 1 AND 12
    OR sg_icao_origem IS NULL OR nr_passag_pagos < 0
-   OR nr_ano_referencia IS NULL OR nr_ano_referencia NOT BETWEEN 2000 AND 2025
-ORDER BY id_basica"""
+   OR nr_ano_referencia IS NULL OR nr_ano_referencia NOT BETWEEN 2000 AND 2025"""
 
 
 def valid_legs(raw: DataFrame) -> DataFrame:
@@ -200,12 +204,11 @@ def normalized_legs(raw: DataFrame) -> DataFrame:
         normalize_code(S.DESTINATION).alias("destination"),
         normalize_nature(S.NATURE).alias("nature"),
     )
-    return dedupe_records(narrow).orderBy(S.ID)
+    return dedupe_records(narrow)
 
 
-# Trimming the same white space as the library: space, tab, line feed,
-# carriage return, form feed and vertical tab.
-TRIM_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+# The white space that the library trims.
+TRIM_SQL = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
 
 
 def _norm_code_sql(c: str) -> str:
@@ -218,7 +221,7 @@ NORMALIZED_NATURE_SQL = f"""CASE strip_accents(lower(trim(ds_natureza_etapa, {TR
 NORMALIZED_LEGS_SQL = f"""SELECT DISTINCT id_basica, {_norm_code_sql('sg_empresa_icao')} AS carrier,
        {_norm_code_sql('sg_icao_origem')} AS origin, {_norm_code_sql('sg_icao_destino')} AS destination,
        {NORMALIZED_NATURE_SQL} AS nature
-FROM flight_legs ORDER BY id_basica"""
+FROM flight_legs"""
 
 
 def dedupe_legs(raw: DataFrame) -> DataFrame:

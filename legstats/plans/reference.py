@@ -50,7 +50,7 @@ def unknown_codes_report(legs: DataFrame, carriers: DataFrame, aerodromes: DataF
     legs carrying each; a leg with one code at both ends counts once.
 
     One scan: each leg yields its distinct ``(kind, code)`` pairs, which are
-    anti-joined with the listed codes of both kinds at once.
+    counted and then anti-joined with the listed codes of both kinds at once.
     """
 
     def coded(kind: str, column: str) -> F.Column:
@@ -60,13 +60,12 @@ def unknown_codes_report(legs: DataFrame, carriers: DataFrame, aerodromes: DataF
         F.array(coded("carrier", S.CARRIER), coded("aerodrome", S.ORIGIN), coded("aerodrome", S.DESTINATION))
     )
     found = legs.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("code").isNotNull())
+    counts = found.groupBy("kind", "code").agg(F.count(F.lit(1)).alias("legs"))
     listed = carriers.select(F.lit("carrier").alias("kind"), F.col(S.CARRIER).alias("code")).unionByName(
         aerodromes.select(F.lit("aerodrome").alias("kind"), F.col(S.AERODROME).alias("code"))
     )
     return (
-        found.join(listed, ["kind", "code"], "left_anti")
-        .groupBy("kind", "code")
-        .agg(F.count(F.lit(1)).alias("legs"))
+        counts.join(listed, ["kind", "code"], "left_anti")
         .orderBy("kind", F.col("legs").desc(), "code")
     )
 
@@ -86,9 +85,12 @@ def passengers_by_state(legs: DataFrame, aerodromes: DataFrame) -> DataFrame:
     """Passengers and legs per Brazilian state of the departure aerodrome;
     unmatched, null and foreign origins form one null state."""
     states = aerodromes.select(F.col(S.AERODROME).alias(S.ORIGIN), F.col(S.AERODROME_STATE).alias("state"))
-    matched = legs.join(states, S.ORIGIN, "left")
-    return totals_by(matched, ["state"], S.PASSENGERS, "total_passengers", "total_legs").orderBy(
-        *ranking_order("total_passengers", ["state"])
+    by_origin = totals_by(legs, [S.ORIGIN], S.PASSENGERS, "_passengers", "_legs")
+    return (
+        by_origin.join(states, S.ORIGIN, "left")
+        .groupBy("state")
+        .agg(F.sum("_passengers").alias("total_passengers"), F.sum("_legs").alias("total_legs"))
+        .orderBy(*ranking_order("total_passengers", ["state"]))
     )
 
 
@@ -101,13 +103,14 @@ def international_by_country(legs: DataFrame, aerodromes: DataFrame) -> DataFram
     """Passengers and leg ends per foreign country served: every end matched
     to a non-Brazilian aerodrome adds the leg to that country."""
     ends = legs.select(F.explode(F.array(S.ORIGIN, S.DESTINATION)).alias("code"), S.PASSENGERS)
+    by_code = totals_by(ends, ["code"], S.PASSENGERS, "_passengers", "_ends")
     countries = aerodromes.where(F.col(S.AERODROME_COUNTRY) != S.HOME_COUNTRY).select(
         F.col(S.AERODROME).alias("code"), F.col(S.AERODROME_COUNTRY).alias("country")
     )
     return (
-        ends.join(countries, "code")
+        by_code.join(countries, "code")
         .groupBy("country")
-        .agg(F.sum(S.PASSENGERS).alias("total_passengers"), F.count(F.lit(1)).alias("leg_ends"))
+        .agg(F.sum("_passengers").alias("total_passengers"), F.sum("_ends").alias("leg_ends"))
         .orderBy(*ranking_order("total_passengers", ["country"]))
     )
 
@@ -138,7 +141,7 @@ def nature_consistency_check(legs: DataFrame, aerodromes: DataFrame) -> DataFram
     checked = expected_nature(legs, aerodromes).withColumn("_stated", normalize_nature(S.NATURE))
     wrong = checked.where(F.col("_stated").isNotNull() & (F.col("_stated") != F.col("expected_nature")))
     narrow = wrong.select(S.ID, F.col(S.NATURE).alias("nature"), "expected_nature")
-    return dedupe_records(narrow).orderBy(S.ID)
+    return dedupe_records(narrow)
 
 
 NATURE_CONSISTENCY_CHECK_SQL = f"""WITH {CLEAN_LEGS_CTE},
@@ -149,4 +152,4 @@ j AS (SELECT k.*, CASE WHEN ao.nm_pais = '{S.HOME_COUNTRY}' AND ad.nm_pais = '{S
                       THEN '{S.DOMESTIC}' ELSE '{S.INTERNATIONAL}' END AS expected_nature
       FROM k JOIN aerodromes ao ON ao.sg_icao = k.o JOIN aerodromes ad ON ad.sg_icao = k.d)
 SELECT DISTINCT id_basica, ds_natureza_etapa AS nature, expected_nature FROM j
-WHERE stated IS NOT NULL AND stated <> expected_nature ORDER BY id_basica"""
+WHERE stated IS NOT NULL AND stated <> expected_nature"""

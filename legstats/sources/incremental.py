@@ -29,9 +29,6 @@ from legstats.sources.store import path_exists
 
 COMMITS = "_commits"
 DATA = "data"
-# Pending file lists up to this length are broadcast to select their rows;
-# longer lists are joined by shuffle.
-BROADCAST_FILES = 100_000
 
 
 def delivered_files(raw: DataFrame) -> DataFrame:
@@ -70,8 +67,7 @@ def load_files(
     own and is committed by name only after its write has committed.
 
     The list of delivered files (one row per file, small next to the rows)
-    is the only thing brought to the driver; its length is known there, which
-    bounds the broadcast of the names that select a batch's rows.
+    is the only thing brought to the driver.
     """
     done = committed_files(spark, path)
     pending = [r.file_name for r in delivered_files(raw).collect() if r.file_name not in done]
@@ -84,8 +80,7 @@ def load_files(
             break
         batch = pending[start : start + size]
         names = spark.createDataFrame([(name,) for name in batch], f"{S.FILE_NAME} string")
-        selector = F.broadcast(names) if len(batch) <= BROADCAST_FILES else names
-        rows = clean(raw.join(selector, S.FILE_NAME, "left_semi"))
+        rows = clean(raw.join(names, S.FILE_NAME, "left_semi"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -47,13 +47,13 @@ def test_classifier_agrees_with_aerodrome_countries(spark, odd):
     assert checked.count() > 0 and agree >= 0.95
 
 
-def test_clustering_covers_seen_listed_airports(spark, sf001):
+def test_clustering_covers_every_seen_airport(spark, sf001):
     legs = clean_legs(read_legs(spark, sf001))
     aerodromes = read_aerodromes(spark, sf001)
-    clusters = models.airport_clustering(legs, aerodromes, k=4)
-    seen = legs.select(F.explode(F.array(S.ORIGIN, S.DESTINATION)).alias("airport")).distinct()
-    listed = seen.join(aerodromes.select(F.col(S.AERODROME).alias("airport")), "airport", "left_semi")
-    assert clusters.count() == listed.count()
+    clusters = models.airport_clustering(legs, k=4)
+    ends = legs.select(F.explode(F.array(S.ORIGIN, S.DESTINATION)).alias("airport")).distinct().collect()
+    seen = {r.airport.strip().upper() for r in ends if r.airport and r.airport.strip()}
+    assert sorted(r.airport for r in clusters.collect()) == sorted(seen)
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
     profiles = clusters.where((F.col("domestic_share") < 0) | (F.col("domestic_share") > 1)).count()
     assert profiles == 0
