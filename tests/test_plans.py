@@ -81,7 +81,7 @@ ONE_PASS = [
     "carrier_month_gaps", "traffic_anomaly_flags", "leg_code_profile", "data_quality_profile",
     "file_delivery_summary", "normalized_legs", "dedupe_legs", "keyed_sample", "carrier_enrichment",
     "unknown_codes_report", "passengers_by_state", "international_by_country", "nature_consistency_check",
-    "apply_leg_revisions", "legs_as_of", "revision_impact_by_month", "approx_distinct_routes_by_year",
+    "legs_as_of", "revision_impact_by_month", "approx_distinct_routes_by_year",
     "approx_passenger_quantiles_by_carrier", "approx_top_routes", "approx_dataset_summary", "route_load_factor",
     "carrier_entry_exit_by_year", "delivery_lag_by_month", "revenue_passenger_km_by_carrier",
     "revised_share_by_carrier", "city_pair_seasonality",
