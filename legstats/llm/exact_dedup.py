@@ -74,8 +74,9 @@ def exact_duplicates(
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they are identical after lower-casing A-Z; a null text
-    equals an empty one.  Of equal texts the row with the largest id stays.  An
-    empty table gives an empty result; other columns are ignored.
+    equals an empty one.  Of equal texts the row with the largest id stays;
+    a row without an id stays only if no row of its group has one.  An empty table
+    gives an empty result; other columns are ignored.
     """
     bodies = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("body")).withColumn(
         "hash", F.xxhash64("body")
@@ -94,11 +95,14 @@ def exact_duplicates(
     )
     return (
         fingerprints.join(stored(slots, "dedup_slots"), ["hash", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each different text, all columns kept."""
-    gone = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each different text, all columns kept.  A row that
+    is there several times stays once; rows without an id all stay."""
+    found = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
+    found = stored(found.where(~F.col("kept") | (F.col("times") > 1)), "dropped_rows")
+    repeated = docs.join(found.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(found, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)

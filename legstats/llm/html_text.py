@@ -222,7 +222,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     or the page is null.  Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    templates = stored(template_lines(pages), "page_templates")
+    templates = template_lines(pages).groupBy("page_id").agg(F.flatten(F.collect_list("template")).alias("template"))
+    templates = stored(templates, "page_templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

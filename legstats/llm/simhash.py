@@ -196,18 +196,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, limit: int = 4) ->
 
     The fingerprint is 16 lower-case hex digits; ``component_id`` is the smallest
     id reachable over links of at most ``limit`` differing bits.  Null and empty
-    texts have fingerprint zero and are linked like any other.  An empty table
-    gives an empty result; other columns are ignored.
+    texts have fingerprint zero and are linked like any other.  A row without an id
+    links nothing; its component is that of its own fingerprint, null if no other
+    row has it.  An empty table gives an empty result; other columns are ignored.
     """
     marked = stored(fingerprints(docs, shingle_words), "simhash")
-    codes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "simhash_codes")
+    named = marked.where(F.col("doc_id").isNotNull())
+    codes = stored(named.groupBy("bits").agg(F.min("doc_id").alias("id")), "simhash_codes")
     found = components(near_links(codes, limit)).withColumnRenamed("node", "id")
     classes = codes.join(found, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
     digits = F.lpad(F.lower(F.hex("bits")), 16, "0")
-    return marked.join(classes, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return marked.join(classes, "bits", "left").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest id of each group of near-duplicates."""
+    """``docs`` with the smallest id of each group of near-duplicates, and the
+    rows without an id."""
     gone = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

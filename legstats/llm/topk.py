@@ -109,7 +109,7 @@ def best_rows(queries: np.ndarray, index: np.ndarray, rows: int, k: int) -> Iter
 def _blocks(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """``rows`` (``id``, ``vector``) in blocks of one vector length each, and the
     number of parts that the blocks lie in."""
-    rows = rows.where(F.col("vector").isNotNull())
+    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull())
     parts = max(1, -(-rows.count() // size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 5) ->
     Both tables have ``id`` (long) and ``vector`` (array of long, or null).  The
     score is the inner product; equal scores rank by the smaller id.  A vector is
     compared with vectors of its own length, and never with its own id.  Null
-    vectors take no part, and a query without candidates has no rows.
+    vectors and rows without an id take no part, and a query without candidates has no rows.
     """
     index, index_parts = _blocks(candidates, "vector_blocks", INDEX_ROWS)
     asked, query_parts = _blocks(queries, "query_blocks", QUERY_ROWS)

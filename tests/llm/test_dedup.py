@@ -8,11 +8,14 @@ import string
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from legstats.llm import exact_dedup, repeats, simhash
 from legstats.llm.components import components
+from legstats.llm.tables import whole_keys
 
 #: The second "hash" and "bits" columns clash with names the operators use.
 SCHEMA = "doc_id long, text string, hash string, bits int, n_chars long"
@@ -150,6 +153,36 @@ def test_dropping_keeps_one_of_each_group(spark):
     assert {r["doc_id"] for r in simhash.drop_near_duplicates(docs).collect()} == {1, 3, 4}
 
 
+def test_rows_without_an_id_and_repeated_rows(spark):
+    """Made-up rows: some without an id, some there twice."""
+    text = "a made up sentence about rivers that is long enough to be cut"
+    rows = [(None, text), (None, None), (None, text), (1, text), (2, text), (2, text), (3, f"{text} twice"), (3, f"{text} twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    found = exact_dedup.exact_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in found) == [
+        (0, 0, 1, True), (0, 2, 5, False), (0, 2, 5, False), (1, 2, 5, False), (2, 2, 5, True), (2, 2, 5, True),
+        (3, 3, 2, True), (3, 3, 2, True),
+    ]
+    assert sorted(r["doc_id"] or 0 for r in exact_dedup.drop_exact_duplicates(docs).collect()) == [0, 0, 0, 2, 3]
+    groups = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs.where("text IS NOT NULL")).collect()}
+    assert {(None, 1), (1, 1), (2, 1)} <= groups
+    assert sorted(r["doc_id"] or 0 for r in simhash.drop_near_duplicates(docs.where("doc_id <= 2 OR text IS NULL")).collect()) == [0, 1]
+    removed = sorted((r["doc_id"] or 0, r["n_removed"]) for r in repeats.repeat_report(docs).collect())
+    size = len(text)
+    assert removed == [(0, 0), (0, 0), (0, 0), (1, 0), (2, size), (2, size), (3, size), (3, size)]
+    cut = sorted((r["doc_id"] or 0, r["text"] or "", r["n_chars"]) for r in repeats.drop_repeats(docs.where("doc_id > 0 OR text IS NOT NULL")).collect())
+    assert cut == [(0, text, size), (0, text, size), (1, text, size), (3, " twice", 6), (3, " twice", 6)]
+
+
+@pytest.mark.parametrize("rows", [1, 3, 100])
+def test_tables_of_whole_keys(rows):
+    keys = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4]
+    batches = [pa.record_batch({"key": keys[at : at + 2]}) for at in range(0, len(keys), 2)]
+    tables = [table["key"].to_pylist() for table in whole_keys(iter(batches), rows)]
+    assert sum(tables, []) == keys
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:], strict=False))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (
