@@ -39,7 +39,7 @@ AT_ONCE = 1 << 21
 #: Repeated segments that a task remembers while it reads on.
 REMEMBERED = 1 << 19
 #: Segments compared symbol by symbol at once.
-COMPARED = 1 << 16
+COMPARED = 1 << 13
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U = np.uint64

@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def whole_keys(batches: Iterator[pa.RecordBatch], rows: int = 1 << 20) -> Iterator[pa.Table]:
+def whole_keys(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.Table]:
     """``batches``, sorted by their first column, as tables of about ``rows`` rows
     that hold every row of each of their keys."""
     held, amount = [], 0
