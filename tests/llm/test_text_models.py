@@ -91,6 +91,43 @@ def test_file_licenses(spark):
     assert licenses.file_licenses(files.where("false")).collect() == []
 
 
+GNU_HEADER = """{sign} This program is free software; you can redistribute it and/or modify
+{sign} it under the terms of the GNU {kind}General Public License as published by
+{sign} the Free Software Foundation; either version {version} of the License, or
+{sign} (at your option) any later version.
+"""
+BSD = """Copyright (c) 2001, Somebody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+NAMES = """
+* Neither the name of Somebody nor the names of its contributors may be used to endorse or
+  promote products derived from this software without specific prior written permission.
+"""
+
+
+def test_versions_and_kinds_of_licenses(spark):
+    """Standard headers and license texts that differ in few words."""
+    files = {
+        "GPL-2.0": GNU_HEADER.format(sign="#", kind="", version="2"),
+        "GPL-3.0": GNU_HEADER.format(sign=" *", kind="", version="3"),
+        "LGPL-2.1": GNU_HEADER.format(sign="//", kind="Lesser ", version="2.1"),
+        "AGPL-3.0": GNU_HEADER.format(sign="", kind="Affero ", version="3"),
+        "BSD-2-Clause": BSD,
+        "BSD-3-Clause": BSD + NAMES,
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted,"
+        " provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "MPL-2.0": "// SPDX-License-Identifier: MPL-2.0\n\nint main() {}",
+        "CC0-1.0": "CC0 1.0 Universal",
+        "GPL-1.0-or-later": "Licensed under the GNU General Public License.",
+        "LicenseRef-Proprietary": "Copyright 2001 Somebody\nAll rights reserved.",
+    }
+    found = licenses.notices(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == {name: name for name in files}
+
+
 def page(body: str) -> str:
     return f"<html><head><title>T</title><script>var a='</p>';</script></head><body>{body}</body></html>"
 
