@@ -33,6 +33,7 @@ THRESHOLD = 0.5
 #: The shape of a character; other characters are symbols.
 _UPPER, _LOWER, _DIGIT, _SPACE, _LINE, _STOP, _CALL, _MARK, _SYMBOL = range(1, 10)
 _shapes: list[np.ndarray] = []
+_COMBINING = "[" + "".join(chr(point) for point in range(0x300, 0x1E000) if unicodedata.category(chr(point))[0] == "M") + "]"
 
 #: What is measured of every document, in this order.
 FIGURES = (
@@ -43,9 +44,21 @@ FIGURES = (
     "words equal to the last",
     "plain words",
     "stops per word",
+    "share without spaces",
 )
-#: A word of letters, with or without a stop after it.
-_PLAIN = re.compile(r"[^\W\d_]+[.,;:]?")
+#: Stops of all scripts: Latin, Greek, Armenian, Arabic, Indic, Tibetan, Myanmar, Ethiopic, Khmer, Chinese and Japanese.
+_STOPS = ".,;:։՝،؛۔।॥་།၊။፡።፣፤፥፦។៕៖、。，．；：｡､…"
+_CALLS = "!?¡¿！？؟՜՞፧"
+_MARKS = "'\"()-–—’‘“”«»„‚‹›「」『』（）《》〈〉【】〔〕・ー〜"
+#: A word of letters and their combining marks, with or without a stop after it.  Marks are what ``\w`` leaves out
+#: besides punctuation in Indic and other scripts; joiners stand between letters.
+_PLAIN = re.compile(rf"[^\W\d_](?:[^\W\d_]|{_COMBINING}|[\u200c\u200d])*[{re.escape(_STOPS)}]?")
+#: Scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+#: Characters that count as a word there, about.
+_WORD_LENGTH = 4
 
 
 def _shape_table() -> np.ndarray:
@@ -56,7 +69,7 @@ def _shape_table() -> np.ndarray:
         for point in range(0x110000):
             category = unicodedata.category(chr(point))
             table[point] = by_category.get(category, by_category.get(category[0], _SYMBOL))
-        for characters, shape in (("\n\r", _LINE), (".,;:", _STOP), ("!?¡¿", _CALL), ("'\"()-–—’‘“”«»", _MARK)):
+        for characters, shape in (("\n\r", _LINE), (_STOPS, _STOP), (_CALLS, _CALL), (_MARKS, _MARK)):
             table[[ord(c) for c in characters]] = shape
         _shapes.append(table)
     return _shapes[0]
@@ -73,17 +86,22 @@ def measured(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     shapes = _shape_table()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
     tally = np.bincount(shapes, minlength=10)
     words = text.split()
-    count = max(1, len(words))
+    letters = tally[_UPPER] + tally[_LOWER]
+    unspaced = 0 if text.isascii() else len(_UNSPACED.findall(text))
+    count = max(1, len(words), unspaced / _WORD_LENGTH)
+    # Thai and Lao end phrases with a space.
+    stops = tally[_STOP] + (len(words) - 1 if 2 * unspaced > letters else 0)
     pairs = set(zip(words, words[1:], strict=False))
     figures = np.array(
         [
             tally[_SYMBOL] / count,
-            tally[_UPPER] / max(1, tally[_UPPER] + tally[_LOWER]),
+            tally[_UPPER] / max(1, letters),
             tally[_CALL] / count,
             1 - len(pairs) / max(1, len(words) - 1) if len(words) > 1 else 0,
             sum(map(str.__eq__, words, words[1:])) / count,
-            sum(map(bool, map(_PLAIN.fullmatch, words))) / count,
-            tally[_STOP] / count,
+            sum(map(bool, map(_PLAIN.fullmatch, words))) / max(1, len(words)),
+            stops / count,
+            min(1, unspaced / max(1, letters)),
         ]
     )
     features = np.zeros(FEATURES, np.float32)
@@ -99,15 +117,19 @@ def measured(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def voted(text: str, figures: np.ndarray) -> list[int]:
-    """Each heuristic's vote: 1 good, -1 bad, 0 no opinion."""
-    symbols, capitals, calls, pairs, same, plain, stops = figures.tolist()
+    """Each heuristic's vote: 1 good, -1 bad, 0 no opinion.
+
+    Where most letters are of scripts without spaces, there are no words to judge.
+    """
+    symbols, capitals, calls, pairs, same, plain, stops, unspaced = figures.tolist()
+    spaced = unspaced < 0.5
     return [
         -int(symbols > 0.3),
         -int(capitals > 0.4 and len(text) > 20),
         -int(calls > 0.2 and len(text) > 20),
         -int(pairs > 0.4),
         -int(same > 0.3),
-        int(plain > 0.9 and pairs < 0.3) - int(plain < 0.7),
+        int(spaced) * (int(plain > 0.9 and pairs < 0.3) - int(plain < 0.7)),
         int(0.02 < stops < 0.6 and pairs < 0.3) - int(stops < 0.005 and len(text) > 300),
         -int(not text),
     ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -53,6 +54,28 @@ def test_weak_labels_find_the_reliable_heuristics():
     assert (good[:2] > 0.9).all() and (good[2:] < 0.1).all()
 
 
+CLEAN = {
+    "Chinese": "春天来了，山上的雪慢慢融化。|村里的人们开始在田里播种，孩子们在河边玩耍。|老人坐在门前，看着远处的云，讲起从前的故事。",
+    "Japanese": "春になると、山の雪がゆっくりと溶けていきます。|村の人々は畑に種をまき、子どもたちは川で遊びます。|「今年も良い年だ」と老人は言いました。",
+    "Hindi": "वसंत आते ही पहाड़ों की बर्फ़ पिघलने लगती है। |गाँव के लोग खेतों में बीज बोते हैं। |बच्चे नदी के किनारे खेलते हैं, और बूढ़े कहानियाँ सुनाते हैं। ",
+    "Thai": "เมื่อฤดูใบไม้ผลิมาถึง หิมะบนภูเขาก็ค่อยๆ ละลาย |ชาวบ้านเริ่มหว่านเมล็ดในทุ่งนา |เด็กๆ เล่นกันอยู่ริมแม่น้ำ และคนแก่เล่าเรื่องเก่า ",
+}
+
+
+def test_clean_texts_in_other_scripts_are_good(spark, corpus):
+    """Sentences made up for the test, in every order, among the stored documents."""
+    rows = []
+    for language_name, sentences in CLEAN.items():
+        for order in itertools.permutations(sentences.split("|")):
+            text = "".join(order).strip()
+            votes = quality.voted(text, quality.measured(text)[0])
+            assert min(votes) == 0 and max(votes) == 1, language_name
+            rows.append((-1 - len(rows), text))
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text")
+    found = quality.document_quality(docs.unionByName(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found.where("doc_id < 0 AND NOT kept").collect() == []
+
+
 def test_quality_of_odd_tables(spark):
     schema = "doc_id long, text string, quality string"
     assert quality.document_quality(spark.createDataFrame([], schema)).collect() == []
