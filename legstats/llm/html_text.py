@@ -1,14 +1,14 @@
 """Main text of web pages by comparing each page with its nearest neighbour.
 
-1. A page is read as blocks of text, each with the kind of element it lies in:
-   the article, page furniture such as menus and footers, or neither.
-2. Pages of a host are paired by URL path: each page with the one before or after
-   it, whichever shares the longer start of the path.  Only line hashes travel.
-3. The lines of the pair are aligned by longest common subsequence.  Lines in
-   both are the site's template and are deleted.
-
-A page that marks its article is not compared: everything in the article is its
-text, and a line it shares with another page is a quotation or a copy.
+1. A page is read as blocks of text without page furniture such as menus and
+   footers, each with whether it lies in an article.
+2. Pages of a host are sorted by URL path, and each page is compared with the one
+   before and the one after it.  Only line hashes travel.
+3. The lines of two pages are aligned by longest common subsequence.  A line that
+   the nearer page has too is the site's template and is deleted; in an article,
+   where it can be a quotation, it must be in both pages.
+4. Of what is left, the article is the page's text, with the prose around it.  If
+   there is more text outside, everything is.
 """
 
 from __future__ import annotations
@@ -35,7 +35,11 @@ FURNITURE_NAMES = re.compile(
     r"|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that only say how a page is laid out, such as "has-sidebar".
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 ARTICLE = {"article", "main"}
+#: Bytes of a line that counts as prose beside an article; about ten words.
+PROSE = 60
 #: Elements that don't break a line of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -49,27 +53,50 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+def _is_furniture(attributes: str) -> bool:
+    names = ("".join(m) for m in _NAMES.findall(attributes))
+    return any(FURNITURE_NAMES.search(LAYOUT_NAMES.sub("", name)) for name in names)
+
+
+def _shown(parents: list[int], holds: list[set[str]], amounts: list[int]) -> list[bool]:
+    """Which elements that look like furniture are the frame of the page's content:
+    those around its main element, and those around an article or first heading
+    that have more text than everything shown so far.  The first is the page."""
+    whole = amounts.copy()
+    for at in range(len(parents) - 1, 0, -1):
+        whole[parents[at]] += whole[at]
+    shown, visible = [True], amounts[0]
+    for at in range(1, len(parents)):
+        frame = "main" in holds[at] or bool(holds[at]) and whole[at] > visible
+        shown.append(shown[parents[at]] and frame)
+        visible += amounts[at] * shown[at]
+    return shown
+
+
 def blocks(page: str | None) -> list[tuple[str, bool]]:
     """The page's lines of text in order, without furniture, and whether each one
     lies inside an article or main element."""
     page = page or ""
-    found: list[tuple[str, bool]] = []
-    line: list[str] = []
-    #: Open elements: name, whether it hides its content, whether it is an article.
-    opened: list[tuple[str, bool, bool]] = []
-    hidden = articles = 0
+    lines: list[tuple[list[tuple[str, int]], bool]] = []
+    line: list[tuple[str, int]] = []
+    #: Open elements: name, whether it is unseen, whether it is an article, the furniture around it.
+    opened: list[tuple[str, bool, bool, int]] = []
+    #: The page and its furniture: the furniture around each, elements of content in it, characters.
+    parents, holds, amounts = [0], [set()], [0]
+    hidden = articles = inside = 0
 
     def end_line() -> None:
-        text = " ".join(html.unescape("".join(line)).split())
-        line.clear()
-        if text:
-            found.append((text, articles > 0))
+        if line:
+            lines.append((line.copy(), articles > 0))
+            line.clear()
 
     at = 0
     while at < len(page):
         token = _TOKEN.search(page, at)
-        if not hidden:
-            line.append(page[at : token.start() if token else len(page)])
+        text = page[at : token.start() if token else len(page)]
+        if text and not hidden:
+            line.append((text, inside))
+            amounts[inside] += len(text.strip())
         if not token:
             break
         at = token.end()
@@ -79,29 +106,53 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
         if name not in INLINE and not hidden:
             end_line()
         elif name == "br":
-            line.append(" ")
+            line.append((" ", inside))
         if closing:
             for depth in range(len(opened) - 1, -1, -1):
                 if opened[depth][0] == name:
-                    for _, hides, article in opened[depth:]:
-                        hidden -= hides
+                    for _, unseen, article, _ in opened[depth:]:
+                        hidden -= unseen
                         articles -= article
+                    inside = opened[depth][3]
                     del opened[depth:]
                     break
         elif name in ("script", "style", "textarea", "title"):  # their content isn't markup
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not attributes.endswith("/"):
-            hides = name in UNSEEN or name in FURNITURE
-            if not hides and attributes and name not in ("html", "body", *ARTICLE):
-                hides = any(FURNITURE_NAMES.search("".join(m)) for m in _NAMES.findall(attributes))
-            opened.append((name, hides, name in ARTICLE))
-            hidden += hides
+            named = bool(attributes) and name not in ("html", "body", "main") and _is_furniture(attributes)
+            opened.append((name, name in UNSEEN, name in ARTICLE, inside))
+            hidden += name in UNSEEN
             articles += name in ARTICLE
+            if name in FURNITURE or named and name != "article":
+                parents.append(inside)
+                holds.append(set())
+                amounts.append(0)
+                inside = len(parents) - 1
+            elif name in ("main", "article", "h1") and not named and not hidden:
+                around = inside
+                while around:
+                    holds[around].add(name)
+                    around = parents[around]
     end_line()
+    shown = _shown(parents, holds, amounts)
+    found = []
+    for pieces, article in lines:
+        text = " ".join(html.unescape("".join(piece for piece, place in pieces if shown[place])).split())
+        if text:
+            found.append((text, article))
     return found
 
 
+def main_lines(lines: list[tuple[str, bool]], template: set[int]) -> list[str]:
+    """The lines of the page's main text: ``lines`` are its blocks, ``template``
+    has the hashes of those that belong to the site."""
+    if template:
+        lines = [line for line in lines if _hash(*line) not in template]
+    balance = sum(len(text) if article else -len(text) for text, article in lines)
+    return [text for text, article in lines if article or balance < 0 or len(text.encode("utf-8", "replace")) >= PROSE]
+
+
 def common_lines(own: list[int], other: list[int]) -> list[int]:
     """The lines of a longest common subsequence.
 
@@ -130,20 +181,30 @@ def common_lines(own: list[int], other: list[int]) -> list[int]:
     return shared[::-1]
 
 
-def _hash(line: str) -> int:
-    value = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"))
+def _hash(line: str, article: bool) -> int:
+    """A hash of the line that is odd in an article and even elsewhere."""
+    value = xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) & ~1 | article
     return value - (1 << 64) if value >> 63 else value
 
 
+def _template(own: list[int], nearest: list[int], further: list[int] | None) -> list[int]:
+    """The lines of a page that belong to its site, by the pages beside it.
+
+    If both have most lines of the article, they are copies of it and show nothing.
+    """
+    shared = common_lines(own, nearest)
+    outside = [line for line in shared if not line & 1]
+    both = set(shared) & set(common_lines(own, further)) if further and len(outside) < len(shared) else set()
+    quoted = [line for line in both if line & 1]
+    return outside + (quoted if 2 * len(quoted) <= sum(line & 1 for line in own) else [])
+
+
 def _line_hashes(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, lines)``: hashes of the lines of pages without an article."""
+    """``(page_id, url, lines)``: hashes of the pages' lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = []
-            for page in batch.column(2):
-                lines = blocks(page.as_py())
-                hashes.append([] if any(article for _, article in lines) else [_hash(text) for text, _ in lines])
+            hashes = [[_hash(*line) for line in blocks(page.as_py())] for page in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(hashes, pa.list_(pa.int64()))], ["page_id", "url", "lines"]
             )
@@ -169,8 +230,8 @@ def _steps(other: str) -> Column:
 
 
 def template_lines(pages: DataFrame) -> DataFrame:
-    """``(page_id, template)``: hashes of the lines that a page without an
-    article element shares with the page of its host that is nearest by URL path.
+    """``(page_id, template)``: hashes of the lines that a page shares with the
+    pages of its host that are nearest by URL path.
 
     A neighbour with exactly the same lines is a copy and deletes nothing.
     """
@@ -197,15 +258,17 @@ def template_lines(pages: DataFrame) -> DataFrame:
         .select("page", F.coalesce("previous", "before").alias("previous"), F.coalesce("next", "after").alias("next"))
     )
     near = near.select("page", _of_host("previous").alias("previous"), _of_host("next").alias("next"))
-    nearest = F.when(_steps("next") > _steps("previous"), F.col("next.lines")).otherwise(
-        F.coalesce("previous.lines", "next.lines")
-    )
-    paired = near.select("page.page_id", "page.lines", nearest.alias("other")).where(F.col("other") != F.col("lines"))
+    follows = F.col("previous").isNull() | (_steps("next") > _steps("previous"))
+    paired = near.select(
+        "page.page_id",
+        "page.lines",
+        F.when(follows, F.col("next.lines")).otherwise(F.col("previous.lines")).alias("nearest"),
+        F.when(follows, F.col("previous.lines")).otherwise(F.col("next.lines")).alias("further"),
+    ).where(F.col("nearest") != F.col("lines"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            shared = [common_lines(own, other) for own, other in pairs]
+            shared = [_template(*lines) for lines in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(shared, pa.list_(pa.int64()))], ["page_id", "template"]
             )
@@ -216,10 +279,10 @@ def template_lines(pages: DataFrame) -> DataFrame:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages``.
 
-    ``text`` has one line per block of the main text.  It is the content of the
-    article or main element; on pages without one, whatever is neither furniture
-    nor shared with the nearest page of the host.  It is empty if nothing is left
-    or the page is null.  Other columns are ignored.
+    ``text`` has one line per block of the main text: what is neither furniture nor
+    shared with the nearest pages of the host, without short lines around a large
+    article.  It is empty if nothing is left or the page is null.  Other columns are
+    ignored.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     templates = template_lines(pages).groupBy("page_id").agg(F.flatten(F.collect_list("template")).alias("template"))
@@ -227,15 +290,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, template in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
-                lines = blocks(page.as_py())
-                if any(article for _, article in lines):
-                    lines = [text for text, article in lines if article]
-                else:
-                    shared = set(template or ())
-                    lines = [text for text, _ in lines if not shared or _hash(text) not in shared]
-                texts.append("\n".join(lines))
+            templates = batch.column(3).to_pylist()
+            texts = [
+                "\n".join(main_lines(blocks(page.as_py()), set(template or ())))
+                for page, template in zip(batch.column(2), templates, strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],

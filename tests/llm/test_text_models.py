@@ -184,6 +184,25 @@ def test_page_texts(spark):
     assert html_text.page_texts(spark.createDataFrame([], schema)).collect() == []
 
 
+@pytest.mark.parametrize("names", ["layout has-sidebar", "content no-sidebar", "page-wrapper header-fixed"])
+def test_a_frame_named_like_furniture_keeps_its_article(names):
+    comments = '<div class="comments"><article class="comment-body">Nice, I have read it all twice!</article></div>'
+    framed = page(f'<div class="{names}"><nav>Menu</nav><article><h1>Title</h1><p>The text of it</p></article>{comments}</div>')
+    assert html_text.blocks(framed) == [("Title", True), ("The text of it", True)]
+
+
+def test_articles_are_one_sign_of_the_main_text(spark):
+    """Invented pages: text beside a teaser card, and a site's lines inside main."""
+    card = "<article><h2>More</h2></article>"
+    pages = [(0, "http://a.org/1", page(f'<div id="content"><h1>News</h1><p>A long text about it</p></div>{card}'))]
+    for i in range(1, 4):
+        pages.append((i, f"http://b.org/{i}", page(f"<main><p>Follow us</p><p>Text {i}</p><p>More of {i}</p></main>")))
+    found = html_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert texts[0] == "News\nA long text about it\nMore"
+    assert texts[2] == "Text 2\nMore of 2"
+
+
 def test_top_inner_products(spark, monkeypatch):
     """All vectors against a matrix product, in many blocks, with ties and odd rows."""
     monkeypatch.setattr(topk, "INDEX_ROWS", 70)
