@@ -101,8 +101,11 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each different text, all columns kept.  A row that
-    is there several times stays once; rows without an id all stay."""
-    found = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
+    is there several times stays once; rows without an id all stay.  Different texts
+    under one id are different documents."""
+    key = ["doc_id", "_text_digest"]
+    found = exact_duplicates(docs).withColumnRenamed("text_sha256", "_text_digest").groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
     found = stored(found.where(~F.col("kept") | (F.col("times") > 1)), "dropped_rows")
-    repeated = docs.join(found.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
+    keyed = docs.withColumn("_text_digest", F.sha2(normalised(F.col("text")), 256))
+    repeated = keyed.join(found.where("kept"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(found, key, "left_anti").unionByName(repeated).select(docs.columns)

@@ -194,3 +194,9 @@ def test_empty_tables(spark):
         repeats.drop_repeats,
     ):
         assert operator(empty).collect() == []
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (1, "two"), (2, "three")], "doc_id long, text string")
+    found = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted(map(tuple, found)) == [(1, "one"), (1, "two"), (2, "three")]
