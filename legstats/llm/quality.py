@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from legstats.llm.tables import stored
 
-#: Documents that train the scorer, about: they are drawn by a hash of their id.
+#: Documents that train the scorer, about: they are drawn by a hash of their id and text.
 TRAINING_DOCS = 8_000
 #: Hashed features of the scorer.
 FEATURES = 512
@@ -194,7 +194,7 @@ def trained(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray |
     counts = np.array([row["count"] for row in counted], float)
     good = posteriors(np.array([row["votes"] for row in counted]), counts)
     labels = {tuple(row["votes"]): p for row, p in zip(counted, good, strict=True)}
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1, training_docs / counts.sum()) * (1 << 30))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(min(1, training_docs / counts.sum()) * (1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +207,9 @@ def trained(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> np.ndarray |
                 good, features = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(good, pa.float64()), pa.array(features, pa.binary())], ["good", "features"])
 
-    sample = docs.where(drawn).select("text").mapInArrow(run, "good double, features binary").collect()
+    drawn_docs = docs.where(drawn & F.col("text").isNotNull()).select("text")
+    # Copies of a row are drawn together, so their number needs a limit of its own.
+    sample = stored(drawn_docs.mapInArrow(run, "good double, features binary"), "quality_sample").limit(2 * training_docs).collect()
     if not sample:
         return None
     return fitted(np.stack([np.frombuffer(row["features"], np.float32) for row in sample]), np.array([row["good"] for row in sample]))

@@ -76,6 +76,14 @@ def test_clean_texts_in_other_scripts_are_good(spark, corpus):
     assert found.where("doc_id < 0 AND NOT kept").collect() == []
 
 
+def test_training_rows_are_bounded_without_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fitted", lambda features, labels: sizes.append(len(labels)))
+    texts = [(None, f"Text {i} is short.") for i in range(500)] + [(None, "")] * 500
+    quality.trained(spark.createDataFrame(texts, "doc_id long, text string"), training_docs=50)
+    assert 0 < sizes[0] <= 100
+
+
 def test_quality_of_odd_tables(spark):
     schema = "doc_id long, text string, quality string"
     assert quality.document_quality(spark.createDataFrame([], schema)).collect() == []
