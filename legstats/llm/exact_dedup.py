@@ -27,6 +27,8 @@ from legstats.llm.tables import stored
 
 #: Bytes of different texts that one bucket holds before it is split.
 BUCKET_BYTES = 256 << 20
+#: Hash bits by which buckets are split at most; then they stay as they are.
+DEEPEST = 48
 
 
 def normalised(text: Column) -> Column:
@@ -50,8 +52,8 @@ def bucket_directory(keys: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple
             F.sum("bytes").alias("load"), F.count_distinct("hash").alias("hashes")
         )
         loads = stored(loads.withColumn("overfull", (F.col("load") > bucket_bytes) & (F.col("hashes") > 1)), "bucket_loads")
-        leaves.append((depth, loads.where(~F.col("overfull")).select("leaf")))
-        if depth == 48 or not loads.where("overfull").limit(1).count():
+        leaves.append((depth, loads.where(~F.col("overfull") | F.lit(depth >= DEEPEST)).select("leaf")))
+        if depth >= DEEPEST or not loads.where("overfull").limit(1).count():
             break
         split = loads.where("overfull").select("leaf")
         pending = pending.join(split, _prefix(F.col("hash"), depth) == F.col("leaf"), "left_semi")

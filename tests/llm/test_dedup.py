@@ -200,3 +200,9 @@ def test_different_texts_under_one_id_both_stay(spark):
     docs = spark.createDataFrame([(1, "one"), (1, "two"), (1, "two"), (2, "three")], "doc_id long, text string")
     found = exact_dedup.drop_exact_duplicates(docs).collect()
     assert sorted(map(tuple, found)) == [(1, "one"), (1, "two"), (2, "three")]
+
+
+def test_buckets_overfull_at_the_deepest_level_stay(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DEEPEST", 3)
+    keys = spark.range(160).selectExpr("xxhash64(id) AS hash", "1 AS bytes")
+    assert sorted(row["prefix"] for row in exact_dedup.bucket_directory(keys, 20)[0].collect()) == list(range(8))
