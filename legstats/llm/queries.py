@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legstats.llm import exact_dedup, html_text, language, packing, pieces, quality, repeats, simhash, topk
+from legstats.llm import (
+    alignment,
+    centroids,
+    exact_dedup,
+    html_text,
+    language,
+    packing,
+    pieces,
+    private_data,
+    quality,
+    repeats,
+    simhash,
+    topk,
+)
 from legstats.llm.tables import documents
 from legstats.sources.tables import read_table
 
@@ -56,3 +69,35 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality and whether it is good enough to keep."""
     return quality.document_quality(documents(spark, root))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    groups = F.col("groups")
+    digest = F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return alignment.aligned_tokens(documents(spark, root)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def private_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document has personal data: counts and a digest of what the patterns
+    find, and all spans, those the tagger adds included."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found, added = F.col("found"), F.col("added")
+    both = F.concat(found, added)
+    by_kind = F.flatten(
+        F.array(*[F.array_sort(F.filter(both, lambda s, k=kind: s["kind"] == k)) for kind in private_data.KINDS])
+    )
+    counts = [
+        F.size(F.filter(found, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS
+    ]
+    return private_data.private_spans(documents(spark, root)).select(
+        "doc_id", *counts, F.sha2(listed(found), 256).alias("base_sha256"), listed(by_kind).alias("spans")
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds."""
+    return centroids.clustered(read_table(spark, root, "embeddings"))

@@ -29,8 +29,15 @@ class BytePairEncoder(dict):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
         self._bpe = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every id."""
+        return list(map(self._bpe.decode_single_token_bytes, range(self._bpe.n_vocab)))
+
+    def ids(self, text: str) -> list[int]:
+        return self._bpe.encode_ordinary(text)
+
     def _ids(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.ids(text), "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
