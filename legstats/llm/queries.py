@@ -85,14 +85,13 @@ def private_data_report(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    found, added = F.col("found"), F.col("added")
-    both = F.concat(found, added)
-    by_kind = F.flatten(
-        F.array(*[F.array_sort(F.filter(both, lambda s, k=kind: s["kind"] == k)) for kind in private_data.KINDS])
-    )
-    counts = [
-        F.size(F.filter(found, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS
-    ]
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
+    found = F.col("found")
+    both = F.concat(found, F.col("added"))
+    by_kind = F.flatten(F.array(*[F.array_sort(of_kind(both, kind)) for kind in private_data.KINDS]))
+    counts = [F.size(of_kind(found, kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
     return private_data.private_spans(documents(spark, root)).select(
         "doc_id", *counts, F.sha2(listed(found), 256).alias("base_sha256"), listed(by_kind).alias("spans")
     )

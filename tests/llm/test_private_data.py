@@ -4,13 +4,14 @@ All names, addresses and numbers here are invented for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
-from legstats.llm import private_data, tagger
+from legstats.llm import private_data, queries, tagger
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
@@ -130,3 +131,12 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "call (499) 555-6503"), (2, None)], "doc_id long, text string")
     assert [(row["found"], row["added"]) for row in private_data.private_spans(table).collect()] == [([], [])] * 2
     assert private_data.private_spans(table.limit(0)).collect() == []
+
+
+def test_report(spark, tmp_path):
+    texts = [(1, "b@c.org 1.2.3.4 a@b.org +49 30 1234567"), (2, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {row["doc_id"]: row for row in queries.private_data_report(spark, str(tmp_path)).collect()}
+    spans = "email:0:7,email:16:23,ip:8:15,phone:24:38"
+    assert tuple(rows[1])[1:] == (2, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(rows[2])[1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
