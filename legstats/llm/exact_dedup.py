@@ -106,8 +106,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     is there several times stays once; rows without an id all stay.  Different texts
     under one id are different documents."""
     key = ["doc_id", "_text_digest"]
-    found = exact_duplicates(docs).withColumnRenamed("text_sha256", "_text_digest").groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
-    found = stored(found.where(~F.col("kept") | (F.col("times") > 1)), "dropped_rows")
+    found = exact_duplicates(docs).withColumnRenamed("text_sha256", "_text_digest")
+    found = found.groupBy(*key).agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
+    settled = stored(found.where(~F.col("kept") | (F.col("times") > 1)), "dropped_rows")
     keyed = docs.withColumn("_text_digest", F.sha2(normalised(F.col("text")), 256))
-    repeated = keyed.join(found.where("kept"), key, "left_semi").dropDuplicates(key)
-    return keyed.join(found, key, "left_anti").unionByName(repeated).select(docs.columns)
+    kept = keyed.join(settled, key, "left_anti")
+    repeated = settled.where("kept")
+    if not repeated.isEmpty():  # a join that would move every text for nothing
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select(docs.columns)
