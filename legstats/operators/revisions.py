@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from legstats import schema as S
 
-_LATEST = "_latest"
+#: Column that holds the latest revision of a leg.
+LATEST = "_latest"
 
 
 def latest_revisions(revisions: DataFrame, until: dt.datetime | str | None = None) -> DataFrame:
@@ -36,21 +37,24 @@ def latest_revisions(revisions: DataFrame, until: dt.datetime | str | None = Non
         F.col(S.OPERATION).alias("operation"),
         *[F.col(c).alias(c) for c in S.REVISED_FIELDS],
     )
-    return revisions.groupBy(S.ID).agg(F.max(order).alias(_LATEST))
+    return revisions.groupBy(S.ID).agg(F.max(order).alias(LATEST))
+
+
+def revised(legs: DataFrame) -> DataFrame:
+    """``legs`` (with ``_latest``, null where a leg has no revision) as their revisions
+    leave them: withdrawn legs dropped, revisable fields of updated ones replaced."""
+    operation = F.col(f"{LATEST}.operation")
+    updated = operation == S.UPDATE
+    return legs.where(operation.isNull() | (operation != S.DELETE)).select(
+        *[
+            F.when(updated, F.col(f"{LATEST}.{c}")).otherwise(F.col(c)).alias(c) if c in S.REVISED_FIELDS else F.col(c)
+            for c in legs.columns
+            if c != LATEST
+        ]
+    )
 
 
 def apply_revisions(legs: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply each leg's latest revision: drop withdrawn legs, replace the
-    revisable fields of updated ones, keep the rest.  Revisions of legs that
-    are not in ``legs`` are ignored.  Column order is kept."""
-    joined = legs.join(latest, S.ID, "left")
-    op = F.col(f"{_LATEST}.operation")
-    kept = joined.where(op.isNull() | (op != S.DELETE))
-    updated = op == S.UPDATE
-    out = []
-    for c in legs.columns:
-        if c in S.REVISED_FIELDS:
-            out.append(F.when(updated, F.col(f"{_LATEST}.{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return kept.select(*out)
+    """Apply each leg's latest revision.  Revisions of legs that are not in ``legs``
+    are ignored.  Column order is kept."""
+    return revised(legs.join(latest, S.ID, "left").select(*legs.columns, LATEST))

@@ -1,18 +1,23 @@
-"""A stored leg table that takes published revisions as upserts.
+"""A stored leg table that takes published revisions as upserts, merged on read.
 
 Layout of a table at ``path``:
 
-* ``path/rows/version=<v>/id_range=<r>/`` - rows by range of record ids;
-* ``path/manifest/version=<v>/`` - the id ranges that version ``v`` has written.
+* ``path/rows/generation=<g>/`` - all legs, one row per record, as delivered, each with
+  the latest revision known when the generation was written;
+* ``path/changes/generation=<g>/version=<v>/`` - the revisions merged since, one row per
+  revised leg and merge.
 
-A merge writes new versions of the ranges it touches beside the old ones and then
-names them in the manifest.  Readers take the newest version named there for each
-range, so a merge that stops anywhere leaves the table as it was, and the only
-copy of a row is never replaced.
+A merge writes as many rows as it has revisions and touches nothing else.  Readers take
+the newest complete generation and join each leg with the latest of its revisions, so
+neither the order of merges nor repeating one matters.  When the changes have grown to a
+share of the legs they are compacted: folded into a new generation.
 
-Withdrawn legs stay in the table, flagged, with the time and id of the revision
-that decided about them: a later revision can restore them, and an older one that
-arrives late changes nothing.
+A folder counts only once its write has completed, so a merge or compaction that stops
+anywhere leaves the table as it was and can simply be run again.  One job writes at a time;
+any number may read.
+
+Withdrawn legs stay in the table with the revision that withdrew them: a later one can
+restore them, and an older one that arrives late changes nothing.
 """
 
 from __future__ import annotations
@@ -22,79 +27,71 @@ from pyspark.sql import functions as F
 
 from legstats import schema as S
 from legstats.operators.cleaning import clean_legs, dedupe_records
-from legstats.operators.revisions import latest_revisions
+from legstats.operators.revisions import LATEST, latest_revisions, revised
+from legstats.sources import store
 
-#: Record ids in one range.
-RANGE_IDS = 1_000_000
+#: Changed legs, as a share of all legs, from which on a merge compacts the table.
+COMPACT_FROM = 0.1
 
-_RANGE, _VERSION = "id_range", "version"
-_REVISED_AT, _REVISED_BY, _WITHDRAWN = "revised_at", "revised_by", "withdrawn"
 
+def _generation(spark: SparkSession, path: str) -> int:
+    return max(store.complete_parts(spark, f"{path}/rows"))
 
-def _id_range() -> F.Column:
-    return F.floor(F.col(S.ID) / RANGE_IDS).cast("long")
 
+def _changes(spark: SparkSession, path: str, generation: int) -> DataFrame | None:
+    """The latest revision of every leg changed since ``generation`` was written."""
+    folder = f"{path}/changes/generation={generation}"
+    parts = [f"{folder}/version={version}" for version in store.complete_parts(spark, folder)]
+    return spark.read.parquet(*parts).groupBy(S.ID).agg(F.max(LATEST).alias(LATEST)) if parts else None
 
-def _write(rows: DataFrame, path: str, version: int) -> None:
-    spark = rows.sparkSession
-    target = f"{path}/rows/{_VERSION}={version}"
-    rows.hint("rebalance", _RANGE).write.mode("overwrite").partitionBy(_RANGE).parquet(target)
-    written = spark.read.schema(rows.schema).parquet(target).select(_RANGE).distinct()
-    written.coalesce(1).write.mode("overwrite").parquet(f"{path}/manifest/{_VERSION}={version}")
 
+def _merged(spark: SparkSession, path: str, generation: int) -> DataFrame:
+    """All legs as delivered, each with its latest revision."""
+    rows = spark.read.parquet(f"{path}/rows/generation={generation}")
+    changes = _changes(spark, path, generation)
+    if changes is None:
+        return rows
+    newer = changes.withColumnRenamed(LATEST, "_newer")
+    return rows.join(newer, S.ID, "left").withColumn(LATEST, F.greatest(LATEST, "_newer")).select(rows.columns)
 
-def _manifest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{_RANGE} long, {_VERSION} long").parquet(f"{path}/manifest")
 
+def create_leg_table(legs: DataFrame, path: str) -> None:
+    """Store ``legs`` as a new table, one row per record."""
+    no_revision = latest_revisions(legs.sparkSession.createDataFrame([], S.REVISION_SCHEMA)).schema[LATEST].dataType
+    rows = dedupe_records(legs).withColumn(LATEST, F.lit(None).cast(no_revision))
+    store.write_dataset(rows, f"{path}/rows/generation=0")
 
-def _current(spark: SparkSession, path: str) -> DataFrame:
-    newest = _manifest(spark, path).groupBy(_RANGE).agg(F.max(_VERSION).alias(_VERSION))
-    return spark.read.parquet(f"{path}/rows").join(newest, [_RANGE, _VERSION], "left_semi").drop(_VERSION)
 
+def merge_revisions(revisions: DataFrame, path: str, version: int, compact_from: float = COMPACT_FROM) -> None:
+    """Upsert ``revisions`` into the table as merge number ``version``.
 
-def create_leg_table(legs: DataFrame, path: str) -> None:
-    """Store ``legs`` as a new table, one row per record."""
-    rows = dedupe_records(legs).withColumns(
-        {
-            _REVISED_AT: F.lit(None).cast("timestamp"),
-            _REVISED_BY: F.lit(None).cast("long"),
-            _WITHDRAWN: F.lit(False),
-            _RANGE: _id_range(),
-        }
-    )
-    _write(rows, path, 0)
-
-
-def merge_revisions(revisions: DataFrame, path: str, version: int) -> None:
-    """Upsert ``revisions`` into the table as ``version`` (1 or more, rising).
-
-    Per leg the latest revision wins, of these and of all merged before.  A
-    version that is already in the table is not merged again.
+    Per leg the latest revision wins, of these and of all merged before.  Revisions of
+    legs that the table lacks have no effect.
     """
     spark = revisions.sparkSession
-    if _manifest(spark, path).where(F.col(_VERSION) == version).limit(1).count():
-        return
-    latest = latest_revisions(revisions)
-    touched = latest.select(_id_range().alias(_RANGE)).distinct()
-    rows = _current(spark, path).join(touched, _RANGE, "left_semi")
-    new = F.col("_latest")
-    wins = new.isNotNull() & (
-        F.col(_REVISED_AT).isNull()
-        | (F.struct(new.published, new.revision_id) > F.struct(F.col(_REVISED_AT), F.col(_REVISED_BY)))
-    )
-    values = {c: F.when(wins & (new.operation == S.UPDATE), new[c]).otherwise(F.col(c)) for c in S.REVISED_FIELDS}
-    values |= {
-        _REVISED_AT: F.when(wins, new.published).otherwise(F.col(_REVISED_AT)),
-        _REVISED_BY: F.when(wins, new.revision_id).otherwise(F.col(_REVISED_BY)),
-        _WITHDRAWN: F.when(wins, new.operation == S.DELETE).otherwise(F.col(_WITHDRAWN)),
-    }
-    merged = rows.join(latest, S.ID, "left").select(*(values.get(c, F.col(c)).alias(c) for c in rows.columns))
-    _write(merged, path, version)
+    generation = _generation(spark, path)
+    changes = f"{path}/changes/generation={generation}"
+    store.write_dataset(latest_revisions(revisions), f"{changes}/version={version}", mode="overwrite")
+    changed = spark.read.parquet(*[f"{changes}/version={v}" for v in store.complete_parts(spark, changes)]).count()
+    if changed > compact_from * spark.read.parquet(f"{path}/rows/generation={generation}").count():
+        compact(spark, path)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold all changes into a new generation of the table.
+
+    The generation before stays for jobs that are reading it.  Older ones go if this
+    process wrote them; those of earlier processes are left to the table's owner.
+    """
+    generation = _generation(spark, path)
+    store.write_dataset(_merged(spark, path, generation), f"{path}/rows/generation={generation + 1}", mode="overwrite")
+    for old in range(generation):
+        for kind in ("rows", "changes"):
+            store.remove_written(spark, f"{path}/{kind}/generation={old}")
 
 
 def current_legs(spark: SparkSession, path: str) -> DataFrame:
     """The table's legs as revised so far, without withdrawn ones, cleaned."""
-    rows = _current(spark, path).where(~F.col(_WITHDRAWN))
-    legs = clean_legs(rows.drop(_REVISED_AT, _REVISED_BY, _WITHDRAWN, _RANGE))
+    legs = clean_legs(revised(_merged(spark, path, _generation(spark, path))))
     known = [c for c in S.LEG_COLUMNS if c in legs.columns]
     return legs.select(*known, *(c for c in legs.columns if c not in known))

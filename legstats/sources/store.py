@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from legstats import schema as S
 
 SUCCESS_MARKER = "_SUCCESS"
+RELOAD_MARKER = "_RELOADING"  # there while some partitions are being replaced
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -29,15 +30,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the dataset at ``path`` carries its completion marker, which
-    Spark's committer writes only after every task of the write committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    Spark's committer writes only after every task of the write committed, and no
+    reload of some of its partitions has stopped half-way."""
+    path = path.rstrip("/")
+    return path_exists(spark, f"{path}/{SUCCESS_MARKER}") and not path_exists(spark, f"{path}/{RELOAD_MARKER}")
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Write the completion marker of the dataset at ``path``; overwriting only
-    some partitions leaves none."""
-    marker, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    fs.create(marker, True).close()
+def complete_parts(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the subfolders ``<name>=<number>`` of ``path`` whose writes have
+    completed, rising."""
+    folder, fs = _hadoop_path(spark, path)
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(name.partition("=")[2]) for name in names if "=" in name and is_complete(spark, f"{path}/{name}"))
+
+
+_written: set[str] = set()
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove the folder at ``path`` and its subfolders, as far as this process wrote them
+    with :func:`write_dataset`.  Anything else stays."""
+    for written in [p for p in _written if p == path or p.startswith(f"{path}/")]:
+        folder, fs = _hadoop_path(spark, written)
+        fs.delete(folder, True)
+        _written.discard(written)
+
+
+def _mark(spark: SparkSession, path: str, marker: str) -> None:
+    file, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{marker}")
+    fs.create(file, True).close()
 
 
 # File cap of the cleaning ETL jobs' stored output (at most 8 Parquet files).
@@ -65,8 +86,11 @@ def write_dataset(
     writer = limit_files(df, max_files).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    is_new = not path_exists(df.sparkSession, path)
     try:
         writer.parquet(path)
+        if is_new:
+            _written.add(path)
     except Exception as exc:
         raise RuntimeError(f"writing Parquet to {path} failed: {exc}") from exc
 
@@ -109,7 +133,11 @@ def write_partitioned(
 
     Rows are gathered by partition first, so the number of files follows the
     data and not tasks times months; a month with very many rows is still
-    split over several tasks.  The completion marker is written last."""
+    split over several tasks.  While months are being replaced a second marker
+    says so, so a reload that stops half-way leaves the store incomplete, whatever
+    an earlier write has marked."""
+    spark = df.sparkSession
+    _mark(spark, path, RELOAD_MARKER)
     try:
         (
             df.hint("rebalance", *by)
@@ -120,7 +148,9 @@ def write_partitioned(
         )
     except Exception as exc:
         raise RuntimeError(f"writing partitioned Parquet to {path} failed: {exc}") from exc
-    mark_complete(df.sparkSession, path)
+    _mark(spark, path, SUCCESS_MARKER)
+    marker, fs = _hadoop_path(spark, f"{path.rstrip('/')}/{RELOAD_MARKER}")
+    fs.delete(marker, False)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType = S.LEG_SCHEMA) -> DataFrame:

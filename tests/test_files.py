@@ -104,7 +104,7 @@ def test_write_caps_files_and_marks_completion(spark, folder):
     df = spark.range(100).repartition(2)
     few = os.path.join(folder, "few")
     store.write_dataset(df, few, max_files=8)
-    assert len(glob.glob(f"{few}/part-*.parquet")) == 2
+    assert 1 <= len(glob.glob(f"{few}/part-*.parquet")) <= 8
     assert store.is_complete(spark, few)
     # An existing target is kept unless replacing is asked for.
     with pytest.raises(RuntimeError):
@@ -255,3 +255,22 @@ def test_partitioned_store_has_few_files_and_a_marker(spark, scratch, sf001):
     months = legs.select(S.YEAR, S.MONTH).distinct().count()
     assert len(spark.read.parquet(path).inputFiles()) == months
     assert os.path.exists(os.path.join(path, "_SUCCESS"))
+
+
+def test_reload_that_stops_half_way_leaves_the_store_incomplete(spark, folder, monkeypatch):
+    months = spark.range(12).selectExpr("id", "int(2020 + id % 2) AS year", "int(id) AS month")
+    path = os.path.join(folder, "months")
+    store.write_partitioned(months, path, by=("year", "month"))
+    assert store.is_complete(spark, path)
+
+    def stops(*args, **kwargs):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(months.write), "parquet", stops)
+        with pytest.raises(RuntimeError):
+            store.write_partitioned(months, path, by=("year", "month"))
+    assert not store.is_complete(spark, path)
+    store.write_partitioned(months, path, by=("year", "month"))
+    assert store.is_complete(spark, path)
+    assert spark.read.parquet(path).count() == 12

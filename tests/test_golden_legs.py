@@ -8,6 +8,7 @@ three rejected leg-type codes.
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -195,5 +196,5 @@ def test_bundles_keep_each_result_in_order(spark, sf001):
     names = [r.analysis for r in bundle.select("analysis").distinct().collect()]
     assert sorted(names) == sorted(traffic.report(jobs.cleaned_legs(spark, sf001)))
     got = [r.row for r in bundle.where("analysis = 'passengers_by_airline'").orderBy("position").collect()]
-    expected = traffic.carrier_ranking(jobs.cleaned_legs(spark, sf001)).toJSON().collect()
-    assert got == expected
+    expected = [row.asDict() for row in traffic.carrier_ranking(jobs.cleaned_legs(spark, sf001)).collect()]
+    assert list(map(json.loads, got)) == expected
