@@ -21,6 +21,7 @@ from legstats.operators.cleaning import stage_counts as _stage_counts
 from legstats.plans import (
     airport_graph,
     approximate,
+    connections,
     models,
     network,
     operations,
@@ -457,3 +458,11 @@ def cargo_share_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def airport_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     return operations.airport_peak_hour(cleaned_legs(spark, root))
+
+
+def hub_connections_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return connections.hub_connections_by_year(read_legs(spark, root))
+
+
+def leg_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.leg_version_history(read_legs(spark, root), read_revisions(spark, root))

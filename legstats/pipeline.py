@@ -19,7 +19,7 @@ from legstats.operators.cleaning import clean_legs, sample_rows
 from legstats.plans import quality, traffic
 from legstats.plans.sql import CLEAN_LEGS_CTE
 from legstats.sources import incremental, store
-from legstats.sources.csv_tree import read_csv_tree
+from legstats.sources.csv_tree import read_csv_tree_by_name
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,10 @@ class StoredResult:
 def read_raw_legs(spark: SparkSession, source: str, source_format: str = "parquet", **csv_options) -> DataFrame:
     """Raw legs from a Parquet dataset or a CSV delivery tree, with every
     column that was delivered.  ``csv_options`` (schema, encoding, sep,
-    timestamp_format, multi_line) go to :func:`read_csv_tree`.  No data files
-    raises ``FileNotFoundError``."""
+    timestamp_format, multi_line) go to :func:`read_csv_tree_by_name`.  No data
+    files raises ``FileNotFoundError``."""
     if source_format == "csv":
-        return read_csv_tree(spark, source, **{"schema": None, **csv_options})
+        return read_csv_tree_by_name(spark, source, **{"schema": None, **csv_options})
     try:
         df = spark.read.parquet(source)
         files = df.inputFiles()

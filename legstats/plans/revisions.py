@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
@@ -141,3 +141,72 @@ t AS (SELECT l.sg_empresa_icao AS carrier, count(*) AS records,
       FROM legs l LEFT JOIN latest r USING (id_basica) GROUP BY 1)
 SELECT *, {percent_sql('revised_records', 'records')} AS revised_pct FROM t
 ORDER BY revised_pct DESC NULLS LAST, carrier ASC NULLS LAST"""
+
+
+def leg_version_history(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every state that each record has had, with the time it was valid.
+
+    A version starts when the leg is delivered and at every later publication of one of its
+    revisions.  It shows the latest revision by then, or the delivered values if there is
+    none; a withdrawn leg has no values.  Versions with equal values stay apart, and
+    revisions of unknown legs are ignored.  The last version has no end.
+
+    Legs and revisions meet in one shuffle by record; all steps after it reuse it.
+    """
+    states = ["withdrawn", *S.REVISED_FIELDS]
+    delivered = raw.select(
+        S.ID,
+        F.col(S.LOADED).alias("delivered_at"),
+        F.col(S.LOADED).alias("valid_from"),
+        F.struct(F.lit(None).cast("long").alias("revision_id"), F.lit(False).alias("withdrawn"), *S.REVISED_FIELDS).alias("state"),
+    ).distinct()
+    withdrawn = F.col(S.OPERATION) == S.DELETE
+    published = revisions.select(
+        S.ID,
+        F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.col(S.PUBLISHED).alias("valid_from"),
+        F.struct(
+            F.col(S.REVISION_ID).alias("revision_id"),
+            withdrawn.alias("withdrawn"),
+            *[F.when(~withdrawn, F.col(c)).alias(c) for c in S.REVISED_FIELDS],
+        ).alias("state"),
+    )
+    record = Window.partitionBy(S.ID)
+    events = delivered.unionByName(published).withColumn("delivered_at", F.max("delivered_at").over(record))
+    # A null revision id sorts first, so the delivered values yield to any revision; one
+    # published before the delivery belongs to the first version.
+    started = events.where(F.col("delivered_at").isNotNull()).select(
+        S.ID,
+        F.greatest("valid_from", "delivered_at").alias("valid_from"),
+        F.struct((F.col("state.revision_id").isNotNull()).alias("revised"), "valid_from", "state").alias("event"),
+    )
+    versions = started.groupBy(S.ID, "valid_from").agg(F.max("event").alias("event"))
+    in_time = record.orderBy("valid_from")
+    return versions.select(
+        S.ID,
+        F.row_number().over(in_time).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        *[F.col(f"event.state.{c}").alias(c) for c in states],
+    )
+
+
+LEG_VERSION_HISTORY_SQL = """WITH legs AS (SELECT DISTINCT id_basica, dt_carga, cd_di, nr_passag_pagos, kg_carga_paga FROM flight_legs),
+starts AS (
+    SELECT id_basica, dt_carga AS valid_from FROM legs
+    UNION SELECT id_basica, dt_publicacao FROM leg_revisions JOIN legs USING (id_basica) WHERE dt_publicacao > dt_carga),
+shown AS (
+    SELECT s.id_basica, s.valid_from, r.id_revisao, r.tp_operacao, r.cd_di, r.nr_passag_pagos, r.kg_carga_paga
+    FROM starts s LEFT JOIN leg_revisions r ON r.id_basica = s.id_basica AND r.dt_publicacao <= s.valid_from
+    QUALIFY row_number() OVER (PARTITION BY s.id_basica, s.valid_from ORDER BY r.dt_publicacao DESC NULLS LAST, r.id_revisao DESC) = 1)
+SELECT id_basica, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+       coalesce(s.tp_operacao = 'D', false) AS withdrawn,
+       CASE WHEN s.id_revisao IS NULL THEN l.cd_di WHEN s.tp_operacao = 'U' THEN s.cd_di END AS cd_di,
+       CASE WHEN s.id_revisao IS NULL THEN l.nr_passag_pagos WHEN s.tp_operacao = 'U' THEN s.nr_passag_pagos END AS nr_passag_pagos,
+       CASE WHEN s.id_revisao IS NULL THEN l.kg_carga_paga WHEN s.tp_operacao = 'U' THEN s.kg_carga_paga END AS kg_carga_paga
+FROM shown s JOIN legs l USING (id_basica) WINDOW w AS (PARTITION BY id_basica ORDER BY valid_from)"""
+
+# The report that successive rounds of legs and revisions must end in.
+MONTHLY_REPORT_SQL = f"""SELECT nr_ano_referencia AS year, nr_mes_referencia AS month, sg_empresa_icao AS carrier,
+       CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passengers, sum(kg_carga_paga) AS total_cargo_kg, count(*) AS total_legs
+FROM ({APPLY_LEG_REVISIONS_SQL}) GROUP BY 1, 2, 3"""

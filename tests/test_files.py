@@ -20,7 +20,7 @@ from legstats import pipeline
 from legstats.functions import percent
 from legstats.operators.cleaning import clean_legs, keep_codes
 from legstats.plans import quality
-from legstats.sources import incremental, store
+from legstats.sources import csv_tree, incremental, store
 from legstats.sources.csv_tree import read_csv_tree
 from legstats.sources.tables import read_legs
 
@@ -274,3 +274,28 @@ def test_reload_that_stops_half_way_leaves_the_store_incomplete(spark, folder, m
     store.write_partitioned(months, path, by=("year", "month"))
     assert store.is_complete(spark, path)
     assert spark.read.parquet(path).count() == 12
+
+
+def test_headers_of_different_files_are_matched_by_name(spark, folder):
+    """Made-up files: other orders and cases, a column that only one has, one without lines."""
+    os.makedirs(os.path.join(folder, "a b", "c"))
+    texts = {
+        "a b/x.csv": "id_basica,cd_di,nr_passag_pagos\n1, 2,30\n",
+        "a b/c/y.csv": '"NR_PASSAG_PAGOS";"Id_Basica";"Extra"'.replace(";", ",") + '\n,2,"0,7"\n4,3,\n',
+        "z.csv": "",
+        "other.txt": "id_basica\n9\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="latin-1") as file:
+            file.write(text)
+    found = csv_tree.read_csv_tree_by_name(spark, folder)
+    assert found.columns == [*S.LEG_COLUMNS, "extra"]
+    rows = found.select(S.ID, S.LEG_CODE, S.PASSENGERS, "extra").collect()
+    assert {tuple(r) for r in rows} == {(1, " 2", 30, None), (2, None, None, "0,7"), (3, None, 4, None)}
+    assert set(csv_tree.read_csv_tree_by_name(spark, folder, schema=None).columns) == {S.ID, S.LEG_CODE, S.PASSENGERS, "extra"}
+    with open(os.path.join(folder, "twice.csv"), "w", encoding="latin-1") as file:
+        file.write("a,A\n1,2\n")
+    with pytest.raises(ValueError, match="twice"):
+        csv_tree.read_csv_tree_by_name(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        csv_tree.read_csv_tree_by_name(spark, os.path.join(folder, "none"))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from legstats import schema as S
@@ -61,3 +62,13 @@ def test_latest_revision_wins_with_ties_to_larger_id(spark):
     early = apply_revisions(legs, latest_revisions(revs, dt.datetime(2020, 1, 15)))
     assert {r[0] for r in early.collect()} == {1, 2, 4}
     assert early.where(F.col(S.ID) == 1).first()[S.PASSENGERS] == 11
+
+
+@pytest.mark.parametrize("instant", ["2010-05-01", "2019-12-31 23:00:00", "2024-01-01"])
+def test_versions_valid_at_a_moment_are_the_legs_of_that_moment(spark, odd, instant):
+    raw, revs = read_legs(spark, odd), read_revisions(spark, odd)
+    moment = F.lit(instant).cast("timestamp")
+    valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)) & ~F.col("withdrawn")
+    columns = [S.ID, *S.REVISED_FIELDS]
+    then = revisions.clean_legs(revisions.leg_version_history(raw, revs).where(valid)).select(columns)
+    assert_same_rows(then.toPandas(), revisions.legs_as_of(raw, revs, instant).select(columns).toPandas())
