@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import html
 import itertools
 import os
+import re
 
 import numpy as np
 import pytest
@@ -211,6 +213,50 @@ def test_articles_are_one_sign_of_the_main_text(spark):
     assert texts[2] == "Text 2\nMore of 2"
 
 
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ('<section id="related-work"><p>Earlier work</p></section>', "Earlier work"),
+        ('<p class="market-share">A third</p>', "A third"),
+        ('<div class="notice-board">On a board</div>', "On a board"),
+        ('<p id="comment">A remark</p>', "A remark"),
+        ("<header><h1>Title</h1></header>", "Title"),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p>", "So x=1 holds"),
+        ('<div class="comment-list"><p>Nice!</p></div>', None),
+        ('<div class="share-buttons">Tell others</div>', None),
+    ],
+)
+def test_what_belongs_to_an_article(article, text):
+    found = html_text.blocks(page(f"<h1>News</h1><article>{article}<p>The end</p></article>"))
+    assert found == [("News", False), *[(text, True)] * bool(text), ("The end", True)]
+
+
+def test_articles_keep_lines_that_their_neighbours_have(spark):
+    """Invented pages that share a headline, and a line of the site inside articles."""
+    rows = []
+    for i in range(1, 5):
+        article = f"<h1>Weather</h1><p>Report {i}</p><p>More {i}</p><p>And {i}</p><p>Read on</p>"
+        rows.append((i, f"http://a.org/{i}", page(f"<article>{article}</article><p>All rights reserved</p>")))
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert texts[2] == "Weather\nReport 2\nMore 2\nAnd 2"
+
+
+def test_stored_pages_keep_their_articles(spark, corpus):
+    """Every line that a plain reading of the article element gives, in its order."""
+    pages = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{corpus}/pages.parquet").collect()}
+    for row in queries.page_texts(spark, corpus).collect():
+        article = re.search("<article>(.*)</article>", pages[row["page_id"]] or "", re.DOTALL)
+        lines = re.split("</?(?:p|h1|li|ul|div)>", re.sub("</?b>", "", article[1]).replace("<br>", " ")) if article else []
+        plain = [" ".join(html.unescape(line).split()) for line in lines]
+        assert row["text"] == "\n".join(filter(None, plain))
+
+
+def test_broken_markup_takes_linear_time():
+    for broken in ('<a href="x>y ', "<a href='x ", "<a ", '<p class="a"b">', "< a", "<!-- "):
+        html_text.blocks(f"<p>Text</p>{broken * (1_000_000 // len(broken))}")
+
+
 def test_top_inner_products(spark, monkeypatch):
     """All vectors against a matrix product, in many blocks, with ties and odd rows."""
     monkeypatch.setattr(topk, "INDEX_ROWS", 70)
