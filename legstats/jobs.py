@@ -26,8 +26,10 @@ from legstats.plans import (
     network,
     operations,
     quality,
+    reasons,
     reference,
     revisions,
+    route_history,
     traffic,
     trends,
 )
@@ -466,3 +468,19 @@ def hub_connections_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def leg_version_history(spark: SparkSession, root: str) -> DataFrame:
     return revisions.leg_version_history(read_legs(spark, root), read_revisions(spark, root))
+
+
+def leg_reasons_by_code(spark: SparkSession, root: str) -> DataFrame:
+    return reasons.leg_reasons_by_code(read_legs(spark, root))
+
+
+def route_turnover_between_years(spark: SparkSession, root: str) -> DataFrame:
+    """One summary of routes stored for every month, then all pairs of years compared
+    from these alone."""
+    summaries = fresh_dir(spark, "route_summaries")
+    route_history.store_route_summaries(read_legs(spark, root), summaries)
+    return route_history.route_turnover_between_years(spark, summaries)
+
+
+def route_cumulative_share(spark: SparkSession, root: str) -> DataFrame:
+    return network.route_cumulative_share(cleaned_legs(spark, root), fresh_dir(spark, "ranked_routes"))

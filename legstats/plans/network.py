@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from legstats import schema as S
 from legstats.functions import percent, valid_year
 from legstats.operators.aggregate import rank_within, ranking_order, top_k, totals_by
+from legstats.operators.running import with_running_totals
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
 
 
@@ -407,3 +408,32 @@ AIRPORT_CONNECTIVITY_BY_YEAR_SQL = f"""WITH {CLEAN_LEGS_CTE}
 SELECT nr_ano_referencia AS year, sg_icao_origem AS airport, count(DISTINCT sg_icao_destino) AS destinations,
        CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passengers
 FROM clean WHERE sg_icao_origem <> sg_icao_destino GROUP BY 1, 2"""
+
+
+def route_cumulative_share(legs: DataFrame, path: str) -> DataFrame:
+    """All directed routes from busiest to quietest with the running sum and share of the
+    passengers they carry; the ranking is stored at ``path``.  The share is unrounded, and
+    null without passengers."""
+    routes = legs.groupBy(F.col(S.ORIGIN).alias("origin"), F.col(S.DESTINATION).alias("destination")).agg(
+        F.sum(S.PASSENGERS).alias("total_passengers")
+    )
+    ranked = with_running_totals(routes, ranking_order("total_passengers", ["origin", "destination"]), "total_passengers", path)
+    share = F.when(F.col("whole") != 0, 100 * F.col("cumulative") / F.col("whole"))
+    return ranked.select(
+        "position",
+        "origin",
+        "destination",
+        "total_passengers",
+        F.col("cumulative").alias("cumulative_passengers"),
+        share.alias("cumulative_share_pct"),
+    )
+
+
+ROUTE_CUMULATIVE_SHARE_SQL = f"""WITH {CLEAN_LEGS_CTE},
+routes AS (
+    SELECT sg_icao_origem AS origin, sg_icao_destino AS destination, CAST(sum(nr_passag_pagos) AS BIGINT) AS total_passengers
+    FROM clean GROUP BY 1, 2)
+SELECT row_number() OVER w AS position, origin, destination, total_passengers,
+       CAST(sum(total_passengers) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_passengers,
+       100.0::DOUBLE * sum(total_passengers) OVER (w ROWS UNBOUNDED PRECEDING) / nullif(sum(total_passengers) OVER (), 0) AS cumulative_share_pct
+FROM routes WINDOW w AS (ORDER BY total_passengers DESC, origin ASC NULLS LAST, destination ASC NULLS LAST)"""
