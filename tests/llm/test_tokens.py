@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -9,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from legstats.llm import packing, pieces
@@ -102,41 +104,51 @@ def test_pieces_round_trip(docs, chunk):
     assert (len(rows) > len(TEXTS)) == (chunk == 40)
 
 
-def test_chunks_score_as_much_as_the_whole(docs):
-    own = pieces.Vocabulary(read_vocabulary(None, "piece_bpe_32k.model"))
-    score = {i: s for i, s in own.pieces.values()}
-    totals = []
-    for chunk in (40, 1 << 16):
-        total = defaultdict(float)
-        for row in pieces.encoded(docs, chunk=chunk).collect():
-            total[row["doc_id"]] += sum(score.get(i, 0) for i in row["ids"])
-        totals.append(total)
-    assert totals[0] == totals[1]
-
-
-def test_segmentation_is_the_best_one():
-    own = pieces.Vocabulary(read_vocabulary(None, "piece_bpe_32k.model"))
-    score = {i: s for i, s in own.pieces.values()}
-
-    def highest(word: str) -> float:
-        return 0 if not word else max(
-            s + highest(word[end:]) for end, s in own.steps(word, 0)
-        )
-
-    for word in ("▁the", "▁tions", "▁andere", "abcab"):
-        assert sum(score[i] for i in np.frombuffer(own[word], "<i4").tolist()) == highest(word)
+@pytest.mark.parametrize("chunk", [16, 40, 1 << 16])
+def test_pieces_are_those_of_the_library(docs, chunk):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    found = defaultdict(list)
+    for row in pieces.encoded(docs, chunk=chunk).orderBy("part").collect():
+        found[row["doc_id"]] += row["ids"]
+    for doc_id, text in TEXTS.items():
+        if "▁" not in (text or ""):  # the library takes this sign for a space
+            assert found[doc_id] == library.encode(text or "")
 
 
-def test_remembered_words_score_as_much_as_those_segmented_alone():
+def test_chunks_of_random_words_join_up():
+    """Long words without a space, whose pieces depend on what stands far before them."""
     own = pieces.Vocabulary(read_vocabulary(None, "piece_bpe_32k.model"))
-    score = {i: s for i, s in own.pieces.values()}
-    words = ["▁auxiliary", "▁▁▁x", "▁<s>", "▁<0x41>", "▁naïve\u0301", "▁\0a", "▁ﬁ①", "▁\U0010ffff漢字", "▁a\tb\n"]
-    own.learn(words)
-    for word in words:
-        assert word in own
-        known, alone = (np.frombuffer(ids, "<i4") for ids in (own[word], own.__missing__(word)))
-        assert sum(score.get(i, 0) for i in known.tolist()) == sum(score.get(i, 0) for i in alone.tolist())
-        assert own.decode(known) == own.decode(alone) == word.replace("▁", " ").encode()
+    random.seed(5)
+    for letters in ("ab", "aeinrst", "=-_", "0123", "▁a", "the▁漢\U0010ffff" + pieces.LITERAL):
+        for _ in range(20):
+            text = "▁" + "".join(random.choices(letters, k=random.randint(60, 200)))
+            cuts = [0, 20, 43, len(text)]
+            made = [own.transfer(text, at, end - at) for at, end in zip(cuts, cuts[1:], strict=False)]
+            places = [0]
+            for state, (_, over), cut in zip(pieces.crossings([m for m, _ in made]), made, cuts[1:], strict=True):
+                places.append(cut + over[state])
+            parts = [own.encode(text[at:end]).tolist() for at, end in zip(places, places[1:], strict=False)]
+            assert sum(parts, []) == own.encode(text).tolist()
+
+
+def test_combining_matrices_in_a_tree_finds_the_best_path():
+    rng = np.random.default_rng(2)
+    for count in range(1, 7):
+        sizes = [1, *rng.integers(1, 4, count)]
+        matrices = [rng.random((a, b)) for a, b in zip(sizes, sizes[1:], strict=False)]
+        paths = itertools.product(*map(range, sizes[1:]))
+        best = max(paths, key=lambda path: sum(m[a, b] for m, a, b in zip(matrices, (0, *path), path, strict=False)))
+        assert pieces.crossings(matrices) == list(best)
+
+
+def test_long_rows_without_an_id_or_with_a_shared_one_are_all_encoded(spark):
+    texts = [(None, "no id " * 30), (None, "none either " * 30), (7, "twice " * 30), (7, "twice " * 30), (7, "other text " * 30)]
+    rows = pieces.decoded(pieces.encoded(spark.createDataFrame(texts, "doc_id long, text string"), chunk=50)).collect()
+    found = defaultdict(bytes)
+    for row in sorted(rows, key=lambda r: r["part"]):
+        found[row["doc_id"], row["text_id"]] += bytes(row["text"])
+    assert sorted(map(str, ((i, t.decode()) for (i, _), t in found.items()))) == sorted(map(str, texts))
 
 
 def test_empty_table(spark):
