@@ -421,6 +421,10 @@ def nature_classifier(spark: SparkSession, root: str) -> DataFrame:
     return models.nature_classifier(cleaned_legs(spark, root), read_aerodromes(spark, root))
 
 
+def missing_passenger_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return models.missing_passenger_estimates(read_legs(spark, root))
+
+
 def airport_clustering(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     return models.airport_clustering(cleaned_legs(spark, root))

@@ -1,5 +1,6 @@
 """Learned analyses: a monthly passenger forecast, a classifier that fills in
-missing leg natures, and a clustering of airports by traffic profile.
+missing leg natures, estimates of missing passenger counts, and a clustering of
+airports by traffic profile.
 
 Training data are aggregates or feature rows computed by Spark; the models
 are Spark ML estimators (distributed fits) or closed-form statistics over
@@ -13,12 +14,13 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
 from legstats.functions import normalize_code, normalize_nature, valid_month, valid_year
-from legstats.operators.cleaning import dedupe_records
+from legstats.operators.cleaning import dedupe_records, keep_codes
 
 
 def _monthly_totals(legs: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -152,6 +154,43 @@ def nature_classifier(legs: DataFrame, aerodromes: DataFrame, smoothing: float =
     )
 
 
+#: Figures of a leg from which its passengers are estimated.
+ESTIMATED_FROM = (S.SEATS, S.BAGGAGE, S.FREE_PASSENGERS, S.CARGO, S.MAIL, S.DISTANCE, S.YEAR, S.MONTH)
+
+
+def missing_passenger_estimates(legs: DataFrame, held_out_every: int = 10, trees: int = 20, depth: int = 8) -> DataFrame:
+    """Estimate the paying passengers of kept legs that report none, which
+    cleaning counts as zero: ``(id_basica, held_out, estimated_passengers)``.
+
+    ``legs`` are raw legs.  A random forest learns from the legs that report
+    passengers, except those whose id is divisible by ``held_out_every``: they
+    get an estimate too, so that its error can be measured.  Negative counts are
+    left out.  A figure that is missing on a leg is a value of its own, so every
+    leg gets an estimate; it is 0 if there is no leg to learn from.
+
+    Re-delivered copies stay in the training rows, where they hardly weigh, so
+    only the legs in the result are shuffled.
+    """
+    held_out = F.col(S.PASSENGERS).isNotNull()
+    usable = keep_codes(legs).where(F.col(S.PASSENGERS).isNull() | (F.col(S.PASSENGERS) >= 0))
+    figures = [
+        F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")).otherwise(-1.0).alias(c)
+        for c in ESTIMATED_FROM
+    ]
+    checked = held_out & (F.col(S.ID) % held_out_every == 0)
+    known = usable.where(held_out & ~checked).select(*figures, F.col(S.PASSENGERS).cast("double").alias("_passengers"))
+    wanted = dedupe_records(usable.where(~held_out | checked).select(S.ID, held_out.alias("held_out"), *figures))
+    if known.isEmpty():
+        return wanted.select(S.ID, "held_out", F.lit(0.0).alias("estimated_passengers"))
+    forest = RandomForestRegressor(
+        featuresCol="_features", labelCol="_passengers", predictionCol="_estimate", numTrees=trees, maxDepth=depth, seed=42
+    )
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(ESTIMATED_FROM), outputCol="_features"), forest]).fit(known)
+    return model.transform(wanted).select(
+        S.ID, "held_out", F.greatest("_estimate", F.lit(0.0)).alias("estimated_passengers")
+    )
+
+
 def airport_profiles(legs: DataFrame) -> DataFrame:
     """Per airport seen on the legs (codes trimmed and upper-cased): traffic volume, seasonality
     (coefficient of variation of its calendar-month passengers), domestic

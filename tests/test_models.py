@@ -47,6 +47,34 @@ def test_classifier_agrees_with_aerodrome_countries(spark, odd):
     assert checked.count() > 0 and agree >= 0.95
 
 
+def test_passenger_estimates_beat_the_median(spark, sf001):
+    legs = read_legs(spark, sf001)
+    found = models.missing_passenger_estimates(legs).toPandas().set_index(S.ID)
+    kept = legs.where(F.col(S.LEG_CODE).isin("0", "2")).select(S.ID, S.PASSENGERS).distinct().toPandas().set_index(S.ID)
+    counts = kept[S.PASSENGERS]
+    held_out = counts[(counts >= 0) & (counts.index % 10 == 0)]
+    assert found.index.is_unique and (found["estimated_passengers"] >= 0).all()
+    assert set(found.index[found["held_out"]]) == set(held_out.index)
+    assert set(found.index[~found["held_out"]]) == set(counts.index[counts.isna()])
+    median = counts[(counts >= 0) & (counts.index % 10 != 0)].median()
+    error = (found["estimated_passengers"].loc[held_out.index] - held_out).abs().mean()
+    assert error <= 0.8 * (held_out - median).abs().mean()
+
+
+def test_passenger_estimates_of_bare_legs(spark):
+    """Legs with nothing but an id, with and without others to learn from."""
+    blank = [None] * len(S.LEG_COLUMNS)
+
+    def leg(**values):
+        return tuple({**dict(zip(S.LEG_COLUMNS, blank, strict=True)), S.LEG_CODE: "0", **values}.values())
+
+    bare = [leg(id_basica=1), leg(id_basica=1), leg(id_basica=3, kg_carga_paga=float("nan")), leg(id_basica=4, nr_passag_pagos=-2)]
+    known = [leg(id_basica=k, nr_passag_pagos=80, nr_assentos_ofertados=100) for k in range(10, 15)]
+    for rows, expected in ((bare, [(1, False, 0.0), (3, False, 0.0)]), (bare + known, [(1, False, 80.0), (3, False, 80.0), (10, True, 80.0)])):
+        found = models.missing_passenger_estimates(spark.createDataFrame(rows, S.LEG_SCHEMA))
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_clustering_covers_every_seen_airport(spark, sf001):
     legs = clean_legs(read_legs(spark, sf001))
     aerodromes = read_aerodromes(spark, sf001)
