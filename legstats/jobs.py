@@ -34,7 +34,7 @@ from legstats.plans import (
     trends,
 )
 from legstats.sources import leg_table
-from legstats.sources.store import ETL_MAX_FILES
+from legstats.sources.store import ETL_MAX_FILES, read_dataset, write_dataset
 from legstats.sources.tables import (
     fresh_dir,
     read_aerodromes,
@@ -366,12 +366,19 @@ def _bundle(results: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _stored_totals(legs: DataFrame) -> DataFrame:
+    """The totals that the reports need, stored, so that the legs are read once."""
+    output = fresh_dir(legs.sparkSession, "leg_totals")
+    write_dataset(traffic.leg_totals(legs), output)
+    return read_dataset(legs.sparkSession, output)
+
+
 def eda_report(spark: SparkSession, root: str) -> DataFrame:
     """The seven named traffic analyses, computed from the stored cleaned
     legs, as one long table."""
     raw = pipeline.read_raw_legs(spark, table_path(root, S.LEGS_TABLE))
     stored = pipeline.clean_and_store(raw, fresh_dir(spark, "eda_report"), fraction=1.0).table
-    return _bundle(traffic.report(stored))
+    return _bundle(traffic.report_from_totals(_stored_totals(stored)))
 
 
 def load_or_build_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +395,7 @@ def chart_report(spark: SparkSession, root: str) -> DataFrame:
     long table."""
     output = fresh_dir(spark, "chart_report")
     stored = pipeline.load_or_build_legs(spark, table_path(root, S.LEGS_TABLE), output)
-    return _bundle(traffic.chart_report(stored))
+    return _bundle(traffic.chart_report_from_totals(_stored_totals(stored)))
 
 
 def partitioned_legs_write(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from legstats.functions import percent
 
 
+#: In a table of totals, how many of the original rows each row stands for.
+ROWS = "_rows"
+
+
+def row_count(df: DataFrame) -> Column:
+    """Counts the rows of ``df``, or those that its rows stand for."""
+    return F.coalesce(F.sum(ROWS), F.lit(0)) if ROWS in df.columns else F.count(F.lit(1))
+
+
 def ranking_order(total: str, keys: Sequence[str]) -> list[Column]:
     """Largest total first; ties by each key ascending, nulls last."""
     return [F.col(total).desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
@@ -36,7 +45,7 @@ def totals_by(
     names = names or {}
     aggs = [F.sum(measure).alias(total)]
     if count:
-        aggs.append(F.count(F.lit(1)).alias(count))
+        aggs.append(row_count(df).alias(count))
     grouped = df.groupBy(*[F.col(k).alias(names.get(k, k)) for k in keys]).agg(*aggs)
     return grouped
 

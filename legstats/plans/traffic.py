@@ -8,14 +8,18 @@ deterministic; time series order by their keys ascending with nulls first.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legstats import schema as S
 from legstats.functions import month_label, percent, route_label
 from legstats.operators.aggregate import (
+    ROWS,
     grand_total,
     ranking_order,
+    row_count,
     stack_endpoints,
     to_metric_rows,
     top_k,
@@ -303,7 +307,7 @@ def dataset_summary(legs: DataFrame) -> DataFrame:
     """One row: legs, exact distinct carriers, origins and destinations,
     passenger and cargo totals, first and last year."""
     return legs.agg(
-        F.count(F.lit(1)).alias("total_rows"),
+        row_count(legs).alias("total_rows"),
         F.count_distinct(S.CARRIER).alias("carriers"),
         F.count_distinct(S.ORIGIN).alias("origins"),
         F.count_distinct(S.DESTINATION).alias("destinations"),
@@ -332,18 +336,54 @@ UNPIVOT (SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in SUMMARY_COLUMN
 ON {', '.join(SUMMARY_COLUMNS)} INTO NAME metric VALUE value"""
 
 
+# The groups of legs that the reports are made of, and all their keys.
+GROUPINGS = [[S.CARRIER], [S.ORIGIN, S.DESTINATION], [S.YEAR, S.MONTH], [S.NATURE]]
+_GROUPED = [key for keys in GROUPINGS for key in keys]
+
+
+def leg_totals(legs: DataFrame) -> DataFrame:
+    """Passengers, cargo and number of legs for every carrier, route, month and
+    nature, from one pass over the legs.  Once stored, this small table carries
+    both reports."""
+    return legs.groupingSets(GROUPINGS, *_GROUPED).agg(
+        F.sum(S.PASSENGERS).alias(S.PASSENGERS),
+        F.sum(S.CARGO).alias(S.CARGO),
+        F.count(F.lit(1)).alias(ROWS),
+        F.grouping_id().alias("_grouping"),
+    )
+
+
+def _grouped_by(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`leg_totals` for one grouping, which the analyses take for legs.
+    Without keys: all rows, of which only the carriers' count legs and measures."""
+    own = set(keys or GROUPINGS[0])
+    grouping = int("".join("0" if key in own else "1" for key in _GROUPED), 2)
+    if keys:
+        return totals.where(F.col("_grouping") == grouping)
+    return totals.withColumns({c: F.when(F.col("_grouping") == grouping, F.col(c)) for c in (S.PASSENGERS, S.CARGO, ROWS)})
+
+
 def report(legs: DataFrame) -> dict[str, DataFrame]:
     """The seven named traffic analyses of one cleaned table, as lazy
     DataFrames: carriers (all of them), top routes, yearly traffic, monthly
     seasonality, nature split, top airports and market share."""
+    return _report(lambda *keys: legs)
+
+
+def report_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The analyses of :func:`report` from stored :func:`leg_totals`."""
+    return _report(lambda *keys: _grouped_by(totals, keys))
+
+
+def _report(legs_by: Callable[..., DataFrame]) -> dict[str, DataFrame]:
     return {
-        "passengers_by_airline": carrier_ranking(legs),
-        "top_routes": top_routes(legs),
-        "yearly_traffic": yearly_traffic(legs),
-        "monthly_seasonality": monthly_seasonality(legs),
-        "nature_distribution": nature_distribution(legs),
-        "top_airports": top_airports(legs),
-        "market_share": market_share(legs),
+        "passengers_by_airline": carrier_ranking(legs_by(S.CARRIER)),
+        "top_routes": top_routes(legs_by(S.ORIGIN, S.DESTINATION)),
+        "yearly_traffic": yearly_traffic(legs_by(S.YEAR, S.MONTH)),
+        "monthly_seasonality": monthly_seasonality(legs_by(S.YEAR, S.MONTH)),
+        "nature_distribution": nature_distribution(legs_by(S.NATURE)),
+        "top_airports": top_airports(legs_by(S.ORIGIN, S.DESTINATION)),
+        "market_share": market_share(legs_by(S.CARRIER)),
     }
 
 
@@ -351,16 +391,27 @@ def chart_report(legs: DataFrame) -> dict[str, DataFrame]:
     """The chart-ready results: ten carriers, labelled routes, known years,
     labelled months, nature shares, airports, top seven plus others, cargo,
     the pandemic-window series and the summary table."""
+    return _chart_report(lambda *keys: legs)
+
+
+def chart_report_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The results of :func:`chart_report` from stored :func:`leg_totals`."""
+    return _chart_report(lambda *keys: _grouped_by(totals, keys))
+
+
+def _chart_report(legs_by: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+    carriers, routes = legs_by(S.CARRIER), legs_by(S.ORIGIN, S.DESTINATION)
+    months, natures = legs_by(S.YEAR, S.MONTH), legs_by(S.NATURE)
     return {
-        "top_carriers": top_carriers(legs),
-        "labelled_top_routes": labelled_top_routes(legs),
-        "yearly_traffic_known": yearly_traffic_known(legs),
-        "labelled_months": labelled_months(legs),
-        "nature_distribution": drop_null_keys(nature_distribution(legs), ["nature"]),
-        "nature_shares": nature_shares(legs),
-        "top_airports": top_airports(legs),
-        "top_carriers_with_others": top_carriers_with_others(legs),
-        "top_cargo_carriers": top_cargo_carriers(legs),
-        "year_month_series": year_month_series(legs),
-        "summary_metrics": summary_metrics(legs),
+        "top_carriers": top_carriers(carriers),
+        "labelled_top_routes": labelled_top_routes(routes),
+        "yearly_traffic_known": yearly_traffic_known(months),
+        "labelled_months": labelled_months(months),
+        "nature_distribution": drop_null_keys(nature_distribution(natures), ["nature"]),
+        "nature_shares": nature_shares(natures),
+        "top_airports": top_airports(routes),
+        "top_carriers_with_others": top_carriers_with_others(carriers),
+        "top_cargo_carriers": top_cargo_carriers(carriers),
+        "year_month_series": year_month_series(months),
+        "summary_metrics": summary_metrics(legs_by()),
     }

@@ -18,6 +18,7 @@ from legstats import schema as S
 from legstats.operators.cleaning import clean_legs, stage_counts
 from legstats.plans import traffic
 from legstats.sources.csv_tree import read_csv_tree
+from legstats.sources.tables import read_legs
 
 GOLDEN_CSV = """sg_empresa_icao,cd_di,sg_icao_origem,sg_icao_destino,nr_passag_pagos,kg_carga_paga,nr_ano_referencia,nr_mes_referencia,ds_natureza_etapa
 AAA,0,SBGR,SBRJ,100,1000,2018,1,Doméstica
@@ -189,6 +190,21 @@ def test_empty_table(legs):
     assert rows(traffic.carrier_ranking(empty)) == []
 
 
+def test_reports_from_totals_equal_those_from_legs(spark, legs, odd):
+    """Also for an empty table, and for one with nulls and repeated rows."""
+    for table in (legs, legs.limit(0), clean_legs(read_legs(spark, odd))):
+        totals = traffic.leg_totals(table).cache()
+        for whole, small in (
+            (traffic.report(table), traffic.report_from_totals(totals)),
+            (traffic.chart_report(table), traffic.chart_report_from_totals(totals)),
+        ):
+            assert list(whole) == list(small)
+            for name, expected in whole.items():
+                assert small[name].columns == expected.columns
+                for got, row in zip(small[name].collect(), expected.collect(), strict=True):
+                    assert list(got) == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row], name
+
+
 def test_bundles_keep_each_result_in_order(spark, sf001):
     from legstats import jobs
 
