@@ -10,6 +10,7 @@ from legstats.functions.expressions import (
     normalize_nature,
     percent,
     route_label,
+    trimmed_code,
     valid_month,
     valid_year,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "normalize_nature",
     "percent",
     "route_label",
+    "trimmed_code",
     "valid_month",
     "valid_year",
 ]

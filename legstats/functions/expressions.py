@@ -71,6 +71,11 @@ def clean_text(text: Column | str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def trimmed_code(code: Column | str) -> Column:
+    """Code trimmed and upper-cased; an empty code stays a value of its own."""
+    return F.upper(F.btrim(_col(code), F.lit(WHITE_SPACE)))
+
+
 def normalize_code(code: Column | str) -> Column:
     """Carrier or aerodrome code trimmed and upper-cased; empty becomes null."""
     return F.upper(clean_text(code))

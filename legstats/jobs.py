@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the stored
-tables (``flight_legs.parquet``, ``leg_revisions.parquet``, ``carriers.parquet``,
-``aerodromes.parquet``) and returns a lazy DataFrame.
+tables (``flight_legs.parquet``, ``leg_revisions.parquet``, ``planned_flights.parquet``,
+``carriers.parquet``, ``aerodromes.parquet``) and returns a lazy DataFrame.
 
 These are the entry points a scheduler calls.  Analyses start from the whole
 raw leg table, cleaned on the way (the leg-type filter reaches the Parquet scan
@@ -26,10 +26,13 @@ from legstats.plans import (
     network,
     operations,
     quality,
+    reachability,
     reasons,
     reference,
+    repairs,
     revisions,
     route_history,
+    timetable,
     traffic,
     trends,
 )
@@ -40,6 +43,7 @@ from legstats.sources.tables import (
     read_aerodromes,
     read_carriers,
     read_legs,
+    read_planned_flights,
     read_revisions,
     shared_dir,
     table_path,
@@ -495,3 +499,32 @@ def route_turnover_between_years(spark: SparkSession, root: str) -> DataFrame:
 
 def route_cumulative_share(spark: SparkSession, root: str) -> DataFrame:
     return network.route_cumulative_share(cleaned_legs(spark, root), fresh_dir(spark, "ranked_routes"))
+
+
+def punctuality_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.punctuality_by_carrier(read_legs(spark, root), read_planned_flights(spark, root))
+
+
+def fleet_mix_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.fleet_mix_by_carrier(read_legs(spark, root), read_planned_flights(spark, root))
+
+
+def late_departure_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.late_departure_forecast(read_legs(spark, root), read_planned_flights(spark, root))
+
+
+def merger_overlap_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return operations.merger_overlap_by_year(cleaned_legs(spark, root))
+
+
+def critical_airports_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reachability.critical_airports_by_month(read_legs(spark, root))
+
+
+def earliest_arrival_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return reachability.earliest_arrival_from_hub(read_legs(spark, root))
+
+
+def repaired_legs(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.repaired_legs(read_legs(spark, root), read_aerodromes(spark, root))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legstats import schema as S
-from legstats.functions import late_days, percent, valid_month, valid_year
+from legstats.functions import late_days, percent, trimmed_code, valid_month, valid_year
 from legstats.operators.aggregate import ranking_order
 from legstats.plans.sql import CLEAN_LEGS_CTE, percent_sql
 
@@ -166,3 +166,50 @@ r AS (SELECT CAST(year(hour) AS INTEGER) AS year, *, row_number() OVER (
           sum(movements) OVER (PARTITION BY airport, year(hour)) AS total FROM h)
 SELECT year, airport, hour AS peak_hour, movements AS peak_movements, CAST(total AS BIGINT) AS total_movements
 FROM r WHERE place = 1"""
+
+
+def merger_overlap_by_year(legs: DataFrame) -> DataFrame:
+    """Per year and pair of carriers with a common directed route: the routes both fly,
+    those that no third carrier flies, and the passengers of both on the common ones.
+
+    Legs are summed per route and carrier first, so the pairs are those of carriers on a
+    route and not of legs.
+    """
+    flown = legs.where(F.col(S.PASSENGERS) > 0).select(
+        S.ID,
+        F.col(S.YEAR).alias("year"),
+        trimmed_code(S.CARRIER).alias("carrier"),
+        trimmed_code(S.ORIGIN).alias("origin"),
+        trimmed_code(S.DESTINATION).alias("destination"),
+        F.col(S.PASSENGERS).alias("passengers"),
+    )
+    known = flown.distinct().na.drop().where(
+        (F.col("origin") != S.UNKNOWN_AIRPORT) & (F.col("destination") != S.UNKNOWN_AIRPORT)
+    )
+    by_carrier = known.groupBy("year", "origin", "destination", "carrier").agg(F.sum("passengers").alias("passengers"))
+    routes = by_carrier.groupBy("year", "origin", "destination").agg(
+        F.array_sort(F.collect_list(F.struct("carrier", "passengers"))).alias("carriers")
+    )
+    # Each carrier of a route meets those behind it in the sorted list.
+    pairs = (
+        routes.where(F.size("carriers") > 1)
+        .select("year", "carriers", F.posexplode("carriers").alias("at", "a"))
+        .select("year", "a", F.size("carriers").alias("flying"), F.explode(F.slice("carriers", F.col("at") + 2, F.size("carriers"))).alias("b"))
+    )
+    return pairs.groupBy("year", F.col("a.carrier").alias("carrier_a"), F.col("b.carrier").alias("carrier_b")).agg(
+        F.count(F.lit(1)).alias("common_routes"),
+        F.count_if(F.col("flying") == 2).alias("sole_routes"),
+        F.sum(F.col("a.passengers") + F.col("b.passengers")).alias("joint_passengers"),
+    )
+
+
+MERGER_OVERLAP_BY_YEAR_SQL = """WITH legs AS (
+    SELECT DISTINCT id_basica, nr_ano_referencia AS year, upper(trim(sg_empresa_icao)) AS carrier,
+           upper(trim(sg_icao_origem)) AS o, upper(trim(sg_icao_destino)) AS d, nr_passag_pagos AS passengers
+    FROM flight_legs WHERE cd_di IN ('0', '2') AND nr_passag_pagos > 0),
+flown AS (
+    SELECT year, o, d, carrier, sum(passengers) AS passengers, count(*) OVER (PARTITION BY year, o, d) AS flying
+    FROM legs WHERE year IS NOT NULL AND carrier IS NOT NULL AND o <> 'ZZZZ' AND d <> 'ZZZZ' GROUP BY 1, 2, 3, 4)
+SELECT a.year, a.carrier AS carrier_a, b.carrier AS carrier_b, count(*) AS common_routes,
+       count(*) FILTER (a.flying = 2) AS sole_routes, CAST(sum(a.passengers + b.passengers) AS BIGINT) AS joint_passengers
+FROM flown a JOIN flown b ON a.year = b.year AND a.o = b.o AND a.d = b.d AND a.carrier < b.carrier GROUP BY 1, 2, 3"""

@@ -82,6 +82,24 @@ REVISION_SCHEMA = T.StructType(
     ]
 )
 
+# Timetable columns.
+FLIGHT_ID = "id_programacao"
+PLANNED_DEPARTURE = "dt_partida_prevista"
+AIRCRAFT_TYPE = "sg_equipamento"
+
+FLIGHT_SCHEMA = T.StructType(
+    [
+        T.StructField(FLIGHT_ID, T.LongType()),
+        T.StructField(CARRIER, T.StringType()),
+        T.StructField(FLIGHT_NUMBER, T.StringType()),
+        T.StructField(ORIGIN, T.StringType()),
+        T.StructField(DESTINATION, T.StringType()),
+        T.StructField(PLANNED_DEPARTURE, T.TimestampType()),
+        T.StructField("dt_chegada_prevista", T.TimestampType()),
+        T.StructField(AIRCRAFT_TYPE, T.StringType()),
+    ]
+)
+
 # Reference lists.
 AERODROME = "sg_icao"
 AERODROME_COUNTRY = "nm_pais"
@@ -114,6 +132,7 @@ AERODROME_SCHEMA = T.StructType(
 # Table names as stored under a tables root folder.
 LEGS_TABLE = "flight_legs"
 REVISIONS_TABLE = "leg_revisions"
+FLIGHTS_TABLE = "planned_flights"
 CARRIERS_TABLE = "carriers"
 AERODROMES_TABLE = "aerodromes"
 
@@ -128,3 +147,5 @@ LAST_VALID_YEAR = 2025
 DOMESTIC = "Doméstica"
 INTERNATIONAL = "Internacional"
 HOME_COUNTRY = "BRASIL"
+# Stands where an airport has no code.
+UNKNOWN_AIRPORT = "ZZZZ"

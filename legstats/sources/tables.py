@@ -33,6 +33,10 @@ def read_revisions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, S.REVISIONS_TABLE, S.REVISION_SCHEMA)
 
 
+def read_planned_flights(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, S.FLIGHTS_TABLE, S.FLIGHT_SCHEMA)
+
+
 def read_carriers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, S.CARRIERS_TABLE, S.CARRIER_SCHEMA)
 

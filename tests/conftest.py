@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flight_legs", "leg_revisions", "carriers", "aerodromes"]
+TABLES = ["flight_legs", "leg_revisions", "planned_flights", "carriers", "aerodromes"]
 
 
 def data_dir(name: str) -> str:
