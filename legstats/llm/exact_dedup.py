@@ -2,17 +2,19 @@
 
 The index is a set of Parquet tables in the shared folder:
 
-* ``fingerprints`` - one small row per document: 64-bit hash, digest, bytes.
+* ``fingerprints`` - one small row per document: 64-bit hash, digest, size.
+* ``repeated_keys`` - the hashes that several documents have.  Only their texts move.
 * the *directory* - which bucket holds a range of hash values.  It starts with
-  buckets sized for the whole input; a bucket holding more than its capacity is
+  buckets sized for all repeated texts; a bucket holding more than its capacity is
   split in two by the next hash bit (the directory doubles) until it fits or
   holds a single hash value.
-* ``slots`` - one row per different text.  The task that owns a key groups its
-  rows by bucket, hash and the text itself, so texts that merely collide in the
-  hash stay apart in the chain, byte for byte.
+* ``slots`` - one row per different repeated text.
 
-Copies are folded on the map side before anything is shuffled, so a text that
-makes up a third of the corpus costs one row per map task.
+Texts are dealt out by bucket: one task owns a bucket's range of keys and compares its
+texts byte for byte, so texts that merely collide in the hash stay apart in the chain.
+A hash with a large part of a bucket's capacity has a chain of its own, cut into slices
+of a bucket's size; equal texts of different slices are then put together.  So a text
+that makes up a third of the corpus is spread over as many tasks as its copies need.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ from pyspark.sql import functions as F
 
 from legstats.llm.tables import stored
 
-#: Bytes of different texts that one bucket holds before it is split.
-BUCKET_BYTES = 256 << 20
+#: Bytes of texts that one bucket holds before it is split.
+BUCKET_BYTES = 32 << 20
+#: A hash with more than this part of a bucket's bytes has a chain of its own.
+CHAIN_SHARE = 1 / 16
+#: Bytes that a document takes beside its text.
+ROW_BYTES = 16
 #: Hash bits by which buckets are split at most; then they stay as they are.
 DEEPEST = 48
 
@@ -36,6 +42,11 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def key_hash(body: Column) -> Column:
+    """The 64-bit key of a text in the index; equal keys don't make equal texts."""
+    return F.xxhash64(body)
+
+
 def _prefix(hashed: Column, depth: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - depth)
 
@@ -70,6 +81,18 @@ def bucket_directory(keys: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple
     return directory, depth
 
 
+def key_owners(keys: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """``(hash, bucket, slices)`` for ``keys`` (``hash``, ``bytes``; one row per hash)."""
+    long = F.col("bytes") > bucket_bytes * CHAIN_SHARE
+    short = keys.where(~long)
+    directory, depth = bucket_directory(short, bucket_bytes)
+    in_buckets = short.withColumn("prefix", _prefix(F.col("hash"), depth)).join(directory, "prefix")
+    chains = keys.where(long).select(
+        "hash", F.concat_ws("/", F.lit("chain"), "hash").alias("bucket"), F.ceil(F.col("bytes") / bucket_bytes).alias("slices")
+    )
+    return in_buckets.select("hash", "bucket", F.lit(1).cast("long").alias("slices")).unionByName(chains)
+
+
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -81,23 +104,35 @@ def exact_duplicates(
     gives an empty result; other columns are ignored.
     """
     bodies = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("body")).withColumn(
-        "hash", F.xxhash64("body")
+        "hash", key_hash(F.col("body"))
     )
+    size = (F.octet_length("body") + ROW_BYTES).cast("long")
     fingerprints = stored(
-        bodies.select("doc_id", "hash", F.sha2("body", 256).alias("text_sha256"), F.octet_length("body").alias("bytes")),
-        "fingerprints",
+        bodies.select("doc_id", "hash", F.sha2("body", 256).alias("text_sha256"), size.alias("bytes")), "fingerprints"
     )
-    directory, depth = bucket_directory(fingerprints.groupBy("hash").agg(F.max("bytes").alias("bytes")), bucket_bytes)
-    slots = (
-        bodies.withColumn("prefix", _prefix(F.col("hash"), depth))
-        .join(directory, "prefix")
-        .groupBy("bucket", "hash", "body")
+    keys = fingerprints.groupBy("hash").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("times"))
+    owners = stored(key_owners(stored(keys.where("times > 1"), "repeated_keys"), bucket_bytes), "key_owners")
+    compared = (
+        bodies.join(owners, "hash")
+        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+        .repartition("bucket", "slice")
+        .groupBy("bucket", "slice", "hash", "slices", "body")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    return (
-        fingerprints.join(stored(slots, "dedup_slots"), ["hash", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Only texts of sliced chains can be in several slots and move once more.
+    slots = (
+        compared.groupBy("hash", F.sha2("body", 256).alias("text_sha256"), F.when(F.col("slices") > 1, F.col("body")).alias("sliced"))
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .drop("sliced")
+    )
+    alone = F.col("group_size").isNull()
+    keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
+    return fingerprints.join(stored(slots, "dedup_slots"), ["hash", "text_sha256"], "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
+        "text_sha256",
     )
 
 

@@ -44,7 +44,10 @@ def made_up_texts() -> dict[int, str | None]:
     return texts
 
 
-def test_exact_duplicates(spark):
+@pytest.mark.parametrize("same_key", [False, True])
+def test_exact_duplicates(spark, monkeypatch, same_key):
+    if same_key:  # every text collides, so only comparing them tells them apart
+        monkeypatch.setattr(exact_dedup, "key_hash", lambda body: F.length(body) * 0 + F.lit(7).cast("long"))
     texts = made_up_texts()
     groups = defaultdict(list)
     for i, text in texts.items():
@@ -60,6 +63,19 @@ def test_exact_duplicates(spark):
     assert len(found) == len(texts)
 
 
+def test_texts_are_dealt_out_by_bucket(spark):
+    """Short keys share buckets of their range, long ones are cut into slices."""
+    keys = spark.createDataFrame([(i << 56, 50) for i in range(-128, 128)] + [(5, 2500)], "hash long, bytes long")
+    owners = exact_dedup.key_owners(keys, 1000).collect()
+    assert sorted(r["hash"] for r in owners) == sorted(r["hash"] for r in keys.collect())
+    assert {(r["bucket"], r["slices"]) for r in owners if r["hash"] == 5} == {("chain/5", 3)}
+    buckets = defaultdict(list)
+    for row in owners:
+        if row["hash"] != 5:
+            buckets[row["bucket"]].append(row["hash"] % 2**64 >> 56)
+    assert all(len(held) <= 20 and max(held) - min(held) == len(held) - 1 for held in buckets.values())
+
+
 def test_directory_covers_every_prefix_once(spark):
     keys = spark.range(3000).selectExpr("xxhash64(id) AS hash", "100 + id % 7 AS bytes")
     directory, depth = exact_dedup.bucket_directory(keys, 5000)
