@@ -90,9 +90,8 @@ def flown_flights(legs: DataFrame, flights: DataFrame) -> DataFrame:
 def punctuality_by_carrier(legs: DataFrame, flights: DataFrame) -> DataFrame:
     """Per UTC year of the planned departure and carrier: flights planned, flown and on
     time (less than ``LATE_MINUTES`` late), and the mean delay of those flown."""
-    planned = flights.select(
-        S.FLIGHT_ID, F.year(S.PLANNED_DEPARTURE).alias("year"), trimmed_code(S.CARRIER).alias("carrier")
-    )
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(S.PLANNED_DEPARTURE) / 86_400).cast("int"))  # UTC in any session
+    planned = flights.select(S.FLIGHT_ID, F.year(day).alias("year"), trimmed_code(S.CARRIER).alias("carrier"))
     return (
         planned.join(flown_flights(legs, flights), S.FLIGHT_ID, "left")
         .groupBy("year", "carrier")

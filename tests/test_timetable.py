@@ -49,3 +49,17 @@ def test_forecast_without_history(spark, sf001):
     flights = read_planned_flights(spark, sf001)
     rows = timetable.late_departure_forecast(read_legs(spark, sf001).limit(0), flights).select("late_probability").distinct().collect()
     assert [r[0] for r in rows] == [0.5]
+
+
+def test_years_are_utc_in_any_session(spark):
+    """A made-up flight just before the year ends in UTC."""
+    at = datetime(2021, 12, 31, 23, 30, tzinfo=timezone.utc)
+    flights = spark.createDataFrame([(1, "AB", "1", "X", "Y", at, None, None)], S.FLIGHT_SCHEMA)
+    legs = spark.createDataFrame([], S.LEG_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = timetable.punctuality_by_carrier(legs, flights).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [(2021, "AB", 1, 0, 0, None)]
