@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legstats import schema as S
-from legstats import pipeline
+from legstats import jobs, pipeline
 from legstats.functions import percent
 from legstats.operators.cleaning import clean_legs, keep_codes
 from legstats.plans import quality
@@ -145,6 +145,20 @@ def test_clean_etl_counts_and_files(spark, folder, sf001):
         pipeline.read_raw_legs(spark, os.path.join(folder, "empty-source"))
 
 
+def test_clean_etl_writes_few_files_without_moving_rows(spark, folder):
+    """Made-up legs in 24 stored files: each is read by the task that writes its rows."""
+    given = {S.ID: F.col("id"), S.LEG_CODE: F.lit("2"), S.FILE_NAME: F.spark_partition_id()}
+    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.LEG_SCHEMA]
+    spark.range(0, 2400, 1, 24).select(*columns).write.parquet(f"{folder}/{S.LEGS_TABLE}.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    try:
+        stored = jobs.clean_legs_etl(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert stored.count() == 2400 and len(stored.inputFiles()) == 8
+    assert stored.select(S.FILE_NAME, F.input_file_name()).distinct().count() == 24
+
+
 def test_partitioned_reload_replaces_only_its_months(spark, folder, sf001):
     legs = clean_legs(read_legs(spark, sf001))
     out = os.path.join(folder, "by_month")
